@@ -63,12 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run of one job, below the checkpoint root."""
+    """A new, not yet existing folder for one run of one job, below the checkpoint root.
+
+    Writers create it; a run never reuses another run's folder.
+    """
     root = checkpoint_root(spark)
-    path = os.path.join(_local_path(root), "topicvote", f"{name}-{uuid.uuid4().hex[:12]}")
+    parent = os.path.join(_local_path(root), "topicvote")
     if _is_local(root):
-        os.makedirs(path, exist_ok=True)
-    return path
+        os.makedirs(parent, exist_ok=True)
+    return os.path.join(parent, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def _is_local(path: str) -> bool:
