@@ -192,3 +192,69 @@ def binarize_label(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = valid.select("record_id", "label_id", F.explode(pairs).alias("p"))
     return rows.select("record_id", "p.class_a", "p.class_b",
                        F.when(F.col("label_id") == F.col("p.class_a"), 1.0).otherwise(0.0).alias("y"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by
+# the tests as an independent statement of what the jobs above return.
+
+_VALID_LABEL_SQL = ("CASE WHEN regexp_full_match(trim(label), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+                    "AND TRY_CAST(trim(label) AS DOUBLE) IN (0, 1, 2, 3, 4, 5) "
+                    "THEN CAST(TRY_CAST(trim(label) AS DOUBLE) AS INTEGER) END")
+
+BATCH_COUNTS_SQL = "SELECT batch_key, count(*) AS n FROM labelled_batches GROUP BY batch_key"
+
+RECORDS_OUTSIDE_EXCLUDED_RUN_SQL = f"""
+SELECT record_id, batch_key FROM labelled_batches
+WHERE NOT (batch_key BETWEEN '{EXCLUDE_FIRST}' AND '{EXCLUDE_LAST}')
+"""
+
+BATCH_PREVIEW_SQL = """
+SELECT batch_key, record_id, label, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_key ORDER BY record_id) AS rn FROM labelled_batches)
+WHERE rn <= 10
+"""
+
+BATCH_ORDER_SQL = """
+WITH b AS (SELECT batch_key, count(*) AS n_records, min(file_time) AS file_time
+           FROM labelled_batches GROUP BY batch_key)
+SELECT batch_key,
+       CAST(row_number() OVER (ORDER BY batch_key) AS INTEGER) AS seq,
+       CASE WHEN batch_key = (SELECT max(batch_key) FROM b) THEN 'test' ELSE 'train' END AS role,
+       n_records,
+       CAST(row_number() OVER (ORDER BY file_time, batch_key) AS INTEGER) AS arrival_seq
+FROM b
+"""
+
+DECODED_LABELS_SQL = f"""
+SELECT record_id, l.label_id, c.name FROM (
+  SELECT record_id, {_VALID_LABEL_SQL} AS label_id FROM labelled_batches) l
+LEFT JOIN topic_classes c ON c.label = l.label_id
+"""
+
+LABEL_CHECKS_SQL = f"""
+SELECT record_id, {_VALID_LABEL_SQL} AS label_id,
+  CASE WHEN label IS NULL OR trim(label) = '' THEN 'missing'
+       WHEN NOT regexp_full_match(trim(label), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN 'not_a_number'
+       WHEN {_VALID_LABEL_SQL} IS NULL THEN 'unknown_class'
+       ELSE 'ok' END AS reason
+FROM labelled_batches
+"""
+
+PAIR_TRAINING_COUNTS_SQL = f"""
+WITH pairs AS (SELECT a.label AS class_a, b.label AS class_b FROM topic_classes a, topic_classes b
+               WHERE a.label < b.label),
+     v AS (SELECT {_VALID_LABEL_SQL} AS y FROM labelled_batches)
+SELECT class_a, class_b,
+       count(y) FILTER (WHERE y = class_a OR y = class_b) AS n_rows,
+       count(y) FILTER (WHERE y = class_a) AS n_pos
+FROM pairs LEFT JOIN v ON v.y = pairs.class_a OR v.y = pairs.class_b
+GROUP BY class_a, class_b
+"""
+
+PAIR_TARGETS_SQL = f"""
+WITH pairs AS (SELECT a.label AS class_a, b.label AS class_b FROM topic_classes a, topic_classes b
+               WHERE a.label < b.label),
+     v AS (SELECT record_id, {_VALID_LABEL_SQL} AS y FROM labelled_batches)
+SELECT record_id, class_a, class_b, CASE WHEN y = class_a THEN 1.0 ELSE 0.0 END AS y
+FROM v JOIN pairs ON v.y = pairs.class_a OR v.y = pairs.class_b
+"""

@@ -231,3 +231,40 @@ def poll_recent_posts(spark: SparkSession, data_dir: str, now: str = POLL_NOW,
         name = n.strftime("%Y%m%d_%H%M%S")
         delimited.write_delimited(kept, f"{target}/{name}", "unlabelled", order_by="status_id")
     return kept
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by
+# the tests as an independent statement of what the jobs above return.
+
+NON_REPLY_LINES_SQL = """
+SELECT status_id, account, fetched_at, text FROM feed_posts WHERE in_reply_to_status_id IS NULL
+"""
+
+LISTED_ACCOUNT_LINES_SQL = """
+SELECT f.status_id, f.fetched_at, f.account, a.label
+FROM feed_posts f JOIN account_topics a ON f.account = a.account
+"""
+
+ALL_ACCOUNT_LINES_SQL = """
+SELECT status_id, account, created_at, text, in_reply_to_status_id, payload, fetched_at FROM feed_posts
+"""
+
+FIRST_FETCHED_POSTS_SQL = """
+SELECT status_id, account, created_at, text, in_reply_to_status_id, payload, fetched_at,
+       n_lines, last_fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY status_id ORDER BY fetched_at) AS rn,
+         count(*) OVER (PARTITION BY status_id) AS n_lines,
+         max(fetched_at) OVER (PARTITION BY status_id) AS last_fetched_at
+  FROM feed_posts)
+WHERE rn = 1
+"""
+
+NEWEST_POSTS_PER_ACCOUNT_SQL = """
+WITH posts AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY status_id ORDER BY fetched_at) AS first_copy FROM feed_posts)
+  WHERE first_copy = 1)
+SELECT account, rn, status_id, created_at, text FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY account ORDER BY status_id DESC) AS INTEGER) AS rn
+  FROM posts)
+WHERE rn <= 100
+"""
