@@ -132,6 +132,33 @@ class ModelStore:
     def latest(self, version: int | None = None) -> DataFrame:
         return latest_complete_model(self.read(), version, self.n_classes)
 
+    def own_versions(self) -> list[int]:
+        """Versions committed to this store's folder (a file listing, no Spark job)."""
+        if not self._exists(self.root):
+            return []
+        fs, p = self._fs_path(self.root)
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+
+    def base_highest(self) -> int:
+        """The highest version of the read-only base tables (0 without any)."""
+        if not hasattr(self, "_base_highest"):
+            self._base_highest = highest_version(self.base) if self.base is not None else 0
+        return self._base_highest
+
+    def next_version(self) -> int:
+        own = self.own_versions()
+        return max([self.base_highest()] + own) + 1
+
+    def commits(self) -> dict[tuple[str, int], int]:
+        """(writer, batch id) -> version for every version this store's writers committed."""
+        if not self._has_versions():
+            return {}
+        rows = (self.read().where(F.col("writer").isNotNull())
+                .select("writer", "batch_id", "version").distinct().collect())
+        return {(r["writer"], int(r["batch_id"])): int(r["version"]) for r in rows
+                if r["batch_id"] is not None}
+
     def is_committed(self, version: int) -> bool:
         return self._exists(self.version_path(version))
 

@@ -25,8 +25,8 @@ def load_word_vectors(word_vectors: DataFrame, vector_set: str = "lower",
     the one already in lower case wins, else the smallest word in code point
     order.  Vectors are unchanged.
     """
-    rows = (word_vectors.where(F.col("vector_set") == vector_set)
-            .select("word", "vector").dropDuplicates(["word"]))
+    # A word appears at most once per set, so no de-duplication (and no shuffle) is needed.
+    rows = word_vectors.where(F.col("vector_set") == vector_set).select("word", "vector")
     if lowercase:
         key = F.lower("word")
         rank = F.struct(F.when(F.col("word") == key, 0).otherwise(1).alias("cased"), F.col("word"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicvote.functions.labels import REASON_OK, label_id, label_reason
-from topicvote.operators.features import with_features, with_margins
+from topicvote.operators.features import project_vocabulary, with_features
 from topicvote.operators.scoring import PairModel, classify, evaluate
 from topicvote.operators.training import SGDSettings, train_pairwise
 from topicvote.sources.model_store import ModelStore
@@ -64,14 +64,44 @@ class OnlineContext:
     names: list[str]
     store: ModelStore
     settings: SGDSettings = field(default_factory=SGDSettings)
+    _model: tuple[int, PairModel] | None = None
+    _commits: dict | None = None
+    _projected: tuple[int, Vocabulary] | None = None
 
     @property
     def n_classes(self) -> int:
         return len(self.names)
 
     def current_model(self) -> PairModel:
-        frame = self.store.latest()
-        return PairModel.from_frame(frame, self.n_classes, self.names)
+        """The latest committed complete model.
+
+        The store is re-read only when a listing shows a version this context
+        has not seen (another writer, or the first call); the store stays the
+        source of truth, the cache only saves reads.
+        """
+        own = self.store.own_versions()
+        key = own[-1] if own else 0
+        if self._model is None or self._model[0] != key:
+            frame = self.store.latest()
+            self._model = (key, PairModel.from_frame(frame, self.n_classes, self.names))
+        return self._model[1]
+
+    def with_margins(self, rows: DataFrame, model: PairModel) -> DataFrame:
+        """Rows with the model's pair margins; the projected vocabulary is kept per version."""
+        key = model.version if model.version is not None else -1
+        if self._projected is None or self._projected[0] != key:
+            if self._projected is not None:
+                self._projected[1].table.unpersist()
+            projected = project_vocabulary(self.vocab, model.weights)
+            projected.table = projected.table.persist()
+            self._projected = (key, projected)
+        return with_features(rows, self._projected[1], out_col="margins")
+
+    def committed_version(self, writer: str, batch_id: int) -> int | None:
+        """The version a writer committed for a micro-batch, if any (read once per context)."""
+        if self._commits is None:
+            self._commits = self.store.commits()
+        return self._commits.get((writer, batch_id))
 
     def with_labels(self, batch: DataFrame) -> DataFrame:
         return (batch.withColumn("label_id", label_id("label", self.n_classes))
@@ -85,18 +115,25 @@ class OnlineContext:
         frame = self.spark.createDataFrame(
             [(a, b, [float(x) for x in w]) for (a, b), w in zip(model.pairs, res.weights)],
             "class_a int, class_b int, weights array<double>")
-        version = self.store.highest_version() + 1
-        return self.store.save(frame, version, batch_id=batch_id, batch_key=batch_key,
-                               n_rows=n_valid, writer=writer)
+        version = self.store.next_version()
+        self.store.save(frame, version, batch_id=batch_id, batch_key=batch_key,
+                        n_rows=n_valid, writer=writer)
+        if self._commits is not None:
+            self._commits[(writer, batch_id)] = version
+        self._model = (version, model.with_weights(res.weights, version))
+        return version
 
 
-def _batch_key(batch: DataFrame) -> str | None:
-    row = batch.agg(F.min("batch_key")).first()
-    return row[0] if row else None
+def _summary(labelled: DataFrame) -> tuple[int, int, str | None]:
+    """Valid and invalid record counts and the batch key, in one small aggregate."""
+    ok = F.col("reason") == REASON_OK
+    row = labelled.agg(F.count(F.when(ok, 1)).alias("ok"), F.count(F.when(~ok, 1)).alias("bad"),
+                       F.min("batch_key").alias("key")).first()
+    return int(row["ok"]), int(row["bad"]), row["key"]
 
 
-def _quarantine(batch: DataFrame, folder: str | None, batch_id: int) -> None:
-    if folder is None:
+def _quarantine(batch: DataFrame, folder: str | None, batch_id: int, n_bad: int) -> None:
+    if folder is None or n_bad == 0:
         return
     bad = batch.where(F.col("reason") != REASON_OK).withColumn("batch_id", F.lit(batch_id))
     bad.write.mode("overwrite").parquet(f"{folder}/batch_{batch_id}")
@@ -106,17 +143,16 @@ def training_handler(ctx: OnlineContext, writer: str, quarantine_dir: str | None
     """The ``foreachBatch`` function of online training (one update per micro-batch)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if ctx.store.find_batch(writer, batch_id) is not None:
+        if ctx.committed_version(writer, batch_id) is not None:
             return  # replay of a committed micro-batch
         labelled = ctx.with_labels(batch).persist()
         try:
-            _quarantine(labelled, quarantine_dir, batch_id)
-            valid = labelled.where(F.col("reason") == REASON_OK)
-            n_valid = valid.count()
+            n_valid, n_bad, key = _summary(labelled)
+            _quarantine(labelled, quarantine_dir, batch_id, n_bad)
             if n_valid == 0:
                 return
-            ctx.train_and_commit(valid, n_valid, batch_id, _batch_key(labelled), writer,
-                                 ctx.current_model())
+            valid = labelled.where(F.col("reason") == REASON_OK)
+            ctx.train_and_commit(valid, n_valid, batch_id, key, writer, ctx.current_model())
         finally:
             labelled.unpersist()
 
@@ -129,7 +165,7 @@ def evaluation_handler(ctx: OnlineContext, out_dir: str, metrics_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         model = ctx.current_model()
         valid = ctx.with_labels(batch).where(F.col("reason") == REASON_OK)
-        scored = evaluate(with_margins(valid, ctx.vocab, model.weights), model).persist()
+        scored = evaluate(ctx.with_margins(valid, model), model).persist()
         try:
             (scored.select("record_id", "correct", "predicted", "actual", "text")
              .write.mode("overwrite").parquet(f"{out_dir}/batch_{batch_id}"))
@@ -150,7 +186,7 @@ def classification_handler(ctx: OnlineContext, out_dir: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         model = ctx.current_model()
-        out = classify(with_margins(batch, ctx.vocab, model.weights), model)
+        out = classify(ctx.with_margins(batch, model), model)
         (out.select("record_id", F.lit(batch_id).cast("int").alias("batch_id"), "batch_key",
                     "predicted", "text", F.lit(model.version).cast("long").alias("model_version"))
          .write.mode("overwrite").parquet(f"{out_dir}/batch_{batch_id}"))
@@ -233,16 +269,15 @@ def online_handler(ctx: OnlineContext, writer: str, predictions_dir: str, report
             control_batch(batch.where(F.col("role") == "control"), batch_id)
         if "labelled" not in roles:
             return
+        if ctx.committed_version(writer, batch_id) is not None:
+            return  # replay: the report and the version are already written
         labelled = ctx.with_labels(batch.where(F.col("role") == "labelled")).persist()
         try:
-            _quarantine(labelled, quarantine_dir, batch_id)
+            n_all, n_bad, key = _summary(labelled)
+            _quarantine(labelled, quarantine_dir, batch_id, n_bad)
             valid = labelled.where(F.col("reason") == REASON_OK)
-            key = _batch_key(labelled)
-            committed = ctx.store.find_batch(writer, batch_id)
-            if committed is not None:
-                return  # replay: the report and the version are already written
             model = ctx.current_model()
-            scored = evaluate(with_margins(valid, ctx.vocab, model.weights), model)
+            scored = evaluate(ctx.with_margins(valid, model), model)
             summary = scored.agg(F.count(F.lit(1)).alias("n"),
                                  F.coalesce(F.sum("correct"), F.lit(0)).cast("long").alias("n_correct"))
             n_valid = None
