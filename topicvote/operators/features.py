@@ -32,8 +32,12 @@ from topicvote.sources.vectors import Vocabulary
 
 def token_occurrences(records: DataFrame, id_col: str = "record_id",
                       text_col: str = "text") -> DataFrame:
-    """One row per token occurrence: id, pos (0-based), word; the empty token included."""
-    return records.select(id_col, F.posexplode(clean_text(text_col)).alias("pos", "word"))
+    """One row per token occurrence: id, pos (0-based), word; the empty token included.
+
+    The token list is never empty, so the outer form changes no row; it keeps
+    the optimizer from inferring a filter that would run the cleaning twice.
+    """
+    return records.select(id_col, F.posexplode_outer(clean_text(text_col)).alias("pos", "word"))
 
 
 def lookup_token_vectors(records: DataFrame, vocab: Vocabulary, id_col: str = "record_id",
