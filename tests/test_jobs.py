@@ -88,3 +88,42 @@ def test_learning_curve_schedule(spark, tiny):
                                  text_jobs.time_bucket, scoring_jobs.compare_model_versions])
 def test_jobs_run_on_odd_tables(spark, odd, job):
     assert job(spark, odd).count() >= 0
+
+
+def test_two_phase_top_n_is_exact_with_a_hot_account(spark):
+    from topicvote.operators.prepare import newest_per_account
+    rng = np.random.default_rng(5)
+    accounts = np.where(rng.random(3000) < 0.4, "hot", rng.choice(["a", "b", "c"], size=3000))
+    ids = rng.permutation(10 ** 6)[:3000]
+    df = spark.createDataFrame([(str(a), int(i)) for a, i in zip(accounts, ids)], "account string, status_id long")
+    got = {(r["account"], r["rn"]): r["status_id"] for r in newest_per_account(df, 50, buckets=8).collect()}
+    want = {}
+    for acc in set(accounts):
+        for rank, sid in enumerate(sorted((int(i) for a, i in zip(accounts, ids) if a == acc), reverse=True)[:50], 1):
+            want[(acc, rank)] = sid
+    assert got == want
+
+
+def test_capped_history_brute_force(spark, odd):
+    import datetime as dt
+    import pandas as pd
+    feed = pd.read_parquet(f"{odd}/feed_posts.parquet")
+    accounts = pd.read_parquet(f"{odd}/account_topics.parquet").set_index("account")
+    feed = feed.sort_values("fetched_at").drop_duplicates("status_id", keep="first")
+
+    def parse(s):
+        try:
+            return dt.datetime.strptime(s[4:], "%b %d %H:%M:%S %z %Y") if isinstance(s, str) and len(s) == 30 else None
+        except ValueError:
+            return None
+
+    before = dt.datetime(2025, 3, 2, tzinfo=dt.timezone.utc)
+    want = set()
+    feed["ts"] = feed["created_at"].map(parse)
+    keep = feed[feed["ts"].notna() & feed["in_reply_to_status_id"].isna() & feed["account"].isin(accounts.index)]
+    keep = keep[keep["ts"].map(lambda t: t < before)]
+    for acc, grp in keep.groupby("account"):
+        ids = sorted(grp["status_id"], reverse=True)[: int(accounts.loc[acc, "history_cap"])]
+        want |= {(acc, int(i), r) for r, i in enumerate(ids, 1)}
+    got = {(r["account"], r["status_id"], r["rn"]) for r in feed_jobs.capped_history(spark, odd).collect()}
+    assert got == want

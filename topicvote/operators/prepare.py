@@ -2,9 +2,13 @@
 
 All filters are plain predicates that Catalyst pushes towards the scan.  Joins
 to the account list go through ``joins.join_dimension`` (broadcast only after
-a size check).  Per-account rankings use ``row_number() <= n`` with a literal
-``n``, which Spark turns into a partial, map-side group limit before the
-shuffle, so a hot account sends at most ``n`` rows per input partition.
+a size check).
+
+Per-account rankings are two-phase so that one hot account never lands in a
+single task: posts are first ranked within (account, salt bucket) and cut to
+the limit there, then the survivors (at most buckets x limit per account) are
+ranked per account.  The global newest ``n`` of an account are always among
+the newest ``n`` of their own bucket, so the result is exact.
 """
 
 from __future__ import annotations
@@ -80,24 +84,36 @@ def distinct_posts(feed: DataFrame) -> DataFrame:
     return dedupe_posts(feed).drop("n_lines", "last_fetched_at")
 
 
-def newest_per_account(posts: DataFrame, n: int, rank_col: str = "rn") -> DataFrame:
-    """The newest ``n`` posts of each account by status_id (ids grow with time)."""
-    w = Window.partitionBy("account").orderBy(F.desc("status_id"))
-    return posts.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= F.lit(n))
+#: Salt buckets of the first ranking phase.
+RANK_BUCKETS = 32
+
+
+def newest_per_account(posts: DataFrame, n, rank_col: str = "rn",
+                       buckets: int = RANK_BUCKETS) -> DataFrame:
+    """The newest ``n`` posts of each account by status_id (ids grow with time).
+
+    ``n`` is an int or a column (a per-account cap).
+    """
+    limit = F.lit(n) if isinstance(n, int) else n
+    salt = F.pmod(F.xxhash64("status_id"), F.lit(buckets))
+    in_bucket = Window.partitionBy("account", "_salt").orderBy(F.desc("status_id"))
+    first = (posts.withColumn("_salt", salt)
+             .withColumn("_r1", F.row_number().over(in_bucket))
+             .where(F.col("_r1") <= limit).drop("_salt", "_r1"))
+    per_account = Window.partitionBy("account").orderBy(F.desc("status_id"))
+    return first.withColumn(rank_col, F.row_number().over(per_account)).where(F.col(rank_col) <= limit)
 
 
 def capped_history(posts: DataFrame, accounts: DataFrame, before: dt.datetime) -> DataFrame:
     """Older non-reply posts of listed accounts, at most each account's cap, newest first.
 
-    The ranking is first limited by the largest cap (a literal, so the limit
-    is applied map-side), then by each account's own cap.
+    Each account's own cap bounds both ranking phases.
     """
     older = drop_replies(with_created_ts(posts).where(F.col("ts") < tm.ts_literal(before)))
     caps = accounts.select("account", "label", "history_cap")
-    max_cap = int(caps.agg(F.max("history_cap")).first()[0] or 0)
     listed = join_dimension(older, caps, "account", "inner")
-    ranked = newest_per_account(listed, max_cap)
-    return (ranked.where(F.col("rn") <= F.col("history_cap"))
+    ranked = newest_per_account(listed, F.col("history_cap"))
+    return (ranked
             .select("account", "status_id", "rn", tx.ascii_replace("text").alias("text"),
                     "label", tm.hour_key("ts").alias("hour_key")))
 

@@ -77,14 +77,16 @@ def dedupe_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_per_account(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The newest ``n`` distinct posts of each account."""
     _, feed, _ = _inputs(spark, data_dir)
-    posts = pp.distinct_posts(feed.select(*FEED_COLUMNS))
+    posts = pp.distinct_posts(feed.select("status_id", "account", "created_at", "text", "fetched_at"))
     return pp.newest_per_account(posts, n).select("account", "rn", "status_id", "created_at", "text")
 
 
 def capped_history(spark: SparkSession, data_dir: str, before: str = HISTORY_BEFORE) -> DataFrame:
     """Seed set of older non-reply posts, at most each listed account's cap, newest first."""
     _, feed, accounts = _inputs(spark, data_dir)
-    return pp.capped_history(pp.distinct_posts(feed.select(*FEED_COLUMNS)), accounts, tm.utc(before))
+    posts = pp.distinct_posts(feed.select("status_id", "account", "created_at", "text",
+                                          "in_reply_to_status_id", "fetched_at"))
+    return pp.capped_history(posts, accounts, tm.utc(before))
 
 
 def union_accounts(spark: SparkSession, data_dir: str, accounts: list[str] | None = None) -> DataFrame:
@@ -130,6 +132,7 @@ def collect_latest_posts(spark: SparkSession, data_dir: str, n: int = 1000,
     """One collection round: each account's newest ``n`` posts, appended as JSON lines."""
     _, feed, _ = _inputs(spark, data_dir)
     posts = pp.newest_per_account(pp.distinct_posts(feed.select(*FEED_COLUMNS)), n, "rank")
+    # All columns are kept: the store receives whole posts.
     target = out_dir or work_dir(spark, "collect_latest_posts")
     jsonlines.write_posts_json(posts, target, mode="append")
     return posts.select("account", "status_id", "rank", "created_at", "text", "in_reply_to_status_id")
@@ -219,13 +222,12 @@ def poll_recent_posts(spark: SparkSession, data_dir: str, now: str = POLL_NOW,
     new delimited file named for ``now`` when there are any.
     """
     _, feed, _ = _inputs(spark, data_dir)
-    posts = pp.distinct_posts(feed.select(*FEED_COLUMNS)).withColumn(
-        "t", tm.parse_wall_clock("created_at"))
+    posts = pp.distinct_posts(feed.select("status_id", "account", "created_at", "text", "fetched_at")) \
+        .withColumn("t", tm.parse_wall_clock("created_at"))
     n = tm.utc(now)
     fetched = pp.newest_per_account(posts.where(F.col("t") <= tm.ts_literal(n)), per_account)
     kept = pp.filter_recent(fetched, n, delta).select(
         "status_id", "account", tx.ascii_replace("text").alias("text"))
-    kept = kept.persist()
     if kept.limit(1).count() > 0:
         target = out_dir or work_dir(spark, "poll_recent_posts")
         name = n.strftime("%Y%m%d_%H%M%S")
