@@ -111,3 +111,16 @@ def test_author_top_topic_breaks_ties_low(spark):
 def test_score_keeps_every_row(spark):
     df = spark.createDataFrame([(i, [0.1 * i - 1.0] * 15) for i in range(20)], "record_id long, margins array<double>")
     assert score(df, _model(np.zeros((15, 2)))).count() == 20
+
+
+def test_grouped_features_equal_joined_features(spark):
+    from topicvote.operators.features import grouped_features, with_features
+    vocab = _vocab(spark, [("up", [1.0, 0.0]), ("down", [0.0, 2.0])])
+    recs = spark.createDataFrame(
+        [(1, "up down", 0), (2, "up up up down", 1), (3, "nothing known", 2), (4, None, 3)],
+        "record_id long, text string, label_id int")
+    a = {r["record_id"]: (r["label_id"], list(r["features"]), r["n_known"])
+         for r in grouped_features(recs, vocab, ["label_id"]).collect()}
+    b = {r["record_id"]: (r["label_id"], list(r["features"]), r["n_known"])
+         for r in with_features(recs, vocab).collect()}
+    assert a == b and len(a) == 4

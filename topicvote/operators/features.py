@@ -77,6 +77,24 @@ def with_features(records: DataFrame, vocab: Vocabulary, id_col: str = "record_i
     return out.drop(*[f"_s{i}" for i in range(vocab.dim)])
 
 
+def grouped_features(records: DataFrame, vocab: Vocabulary, keys: list[str],
+                     id_col: str = "record_id", text_col: str = "text",
+                     out_col: str = "features") -> DataFrame:
+    """One row per record: id, ``keys``, ``out_col`` and ``n_known``, without a join back.
+
+    For callers that need only small per-record columns (a label, a batch
+    key): every token occurrence is left-joined to the vocabulary and the
+    record's small columns ride along as group keys, so the plan has a single
+    shuffle.  Records without a known token keep a row with zeros.
+    """
+    occ = records.select(id_col, *keys, F.posexplode_outer(clean_text(text_col)).alias("pos", "word"))
+    joined = occ.join(vocab.lookup_side(), "word", "left")
+    sums = [F.sum(F.col("vector")[i].cast("double")).alias(f"_s{i}") for i in range(vocab.dim)]
+    grouped = joined.groupBy(id_col, *keys).agg(F.count("vector").cast("int").alias("n_known"), *sums)
+    n_known = F.col("n_known")
+    return grouped.select(id_col, *keys, mean_vector(n_known, vocab.dim).alias(out_col), n_known)
+
+
 def mean_embedding(records: DataFrame, vocab: Vocabulary, id_col: str = "record_id",
                    text_col: str = "text") -> DataFrame:
     """One row per record: id, features, n_known."""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicvote.functions.labels import label_id
-from topicvote.operators.features import with_features, with_margins
+from topicvote.operators.features import (grouped_features, project_vocabulary, with_features,
+                                          with_margins)
 from topicvote.operators.scoring import PairModel
 from topicvote.session import prepare
 from topicvote.sources import tables as tb
@@ -65,7 +66,14 @@ class Inputs:
 
     def with_margins(self, records: DataFrame, model: PairModel, vector_set: str = "lower",
                      lowercase: bool = False, id_col: str = "record_id",
-                     text_col: str = "text") -> DataFrame:
-        """Records with the pair margins of their mean word vector, and ``n_known``."""
-        return with_margins(records, self.vocab(vector_set, lowercase), model.weights,
-                            id_col, text_col)
+                     text_col: str = "text", keys: list[str] | None = None) -> DataFrame:
+        """Records with the pair margins of their mean word vector, and ``n_known``.
+
+        With ``keys`` the result holds only the id and those (small) columns and
+        needs no join back to the records; without, every column is kept.
+        """
+        vocab = self.vocab(vector_set, lowercase)
+        if keys is None:
+            return with_margins(records, vocab, model.weights, id_col, text_col)
+        projected = project_vocabulary(vocab, model.weights)
+        return grouped_features(records, projected, list(keys), id_col, text_col, out_col="margins")

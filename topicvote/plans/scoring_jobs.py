@@ -1,9 +1,11 @@
 """Jobs that score posts with a saved one-vs-one model and report on the results.
 
-All of them share one plan shape: featurise the posts (clean text, mean word
-vector of the 'lower' set), score every pair with the highest complete model
-version as a projection, then aggregate.  The only shuffles are the
-per-record feature sum and the final, partially aggregated group-by.
+All of them share one plan shape: clean each post's text, look its tokens up
+in the vocabulary projected through the model (the highest complete version),
+average the known tokens' margins per record, vote as a projection, then
+aggregate.  Reports that need only small per-record columns carry them through
+the per-record aggregate and need no join back to the posts; the shuffles are
+that aggregate and the final, partially aggregated group-by.
 """
 
 from __future__ import annotations
@@ -26,15 +28,20 @@ def _pair_rows(model: PairModel) -> F.Column:
 
 
 def _unlabelled_scored(inp: Inputs, model: PairModel | None = None) -> DataFrame:
+    """Unlabelled records (id and batch key) with margins, votes and winners."""
     model = model or inp.model()
-    return score(inp.with_margins(inp.table(tb.UNLABELLED_POSTS), model), model)
+    return score(inp.with_margins(inp.table(tb.UNLABELLED_POSTS), model, keys=["batch_key"]), model)
 
 
 def _evaluated(inp: Inputs, records: DataFrame | None = None, model: PairModel | None = None,
-               vector_set: str = "lower", lowercase: bool = False) -> DataFrame:
+               vector_set: str = "lower", lowercase: bool = False,
+               keys: list[str] | None = ("batch_key", "label_id")) -> DataFrame:
+    """Valid labelled records scored and marked correct; ``keys=None`` keeps every column."""
     recs = inp.labelled_valid() if records is None else records
     model = model or inp.model()
-    return evaluate(inp.with_margins(recs, model, vector_set, lowercase), model)
+    scored = inp.with_margins(recs, model, vector_set, lowercase,
+                              keys=None if keys is None else list(keys))
+    return evaluate(scored, model)
 
 
 def holdout_key(inp: Inputs) -> str:
@@ -97,7 +104,7 @@ def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled records with a valid label, classified and marked correct or not."""
-    out = _evaluated(Inputs(spark, data_dir))
+    out = _evaluated(Inputs(spark, data_dir), keys=None)
     return out.select("record_id", "batch_key", "correct", "predicted", "actual", "text")
 
 
@@ -105,7 +112,8 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled record with its stored label, true class name and predicted names."""
     inp = Inputs(spark, data_dir)
     model = inp.model()
-    out = evaluate(inp.with_margins(inp.labelled(), model), model)
+    scored = inp.with_margins(inp.labelled(), model, keys=["batch_key", "account", "label", "label_id"])
+    out = evaluate(scored, model)
     return out.select("record_id", "batch_key", "account", "label", "actual", "predicted")
 
 
@@ -133,7 +141,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str, version_a: int =
     model_a, model_b = inp.model(version_a), inp.model(version_b)
     both = model_a.with_weights(np.vstack([model_a.weights, model_b.weights]))
     # One pass: the vocabulary is projected through both models side by side.
-    scored = inp.with_margins(inp.table(tb.UNLABELLED_POSTS), both)
+    scored = inp.with_margins(inp.table(tb.UNLABELLED_POSTS), both, keys=[])
     n = len(model_a.pairs)
     m_a, m_b = F.slice("margins", 1, n), F.slice("margins", n + 1, n)
     out = scored.select("record_id",
@@ -168,7 +176,7 @@ def tied_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: records, records with two or more winners, records with no known word."""
     inp = Inputs(spark, data_dir)
     model = inp.model()
-    scored = score(inp.with_margins(inp.table(tb.LABELLED_BATCHES), model), model)
+    scored = score(inp.with_margins(inp.table(tb.LABELLED_BATCHES), model, keys=["batch_key"]), model)
     return scored.groupBy("batch_key").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.size("winners") >= 2, 1).otherwise(0)).cast("long").alias("n_tied"),
@@ -217,10 +225,3 @@ def accuracy_by_vector_set(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0].unionByName(parts[1])
     return out.withColumn("accuracy", F.try_divide(F.col("n_correct"), F.col("n")))
 
-
-def classified_timelines(inp: Inputs) -> DataFrame:
-    """Timeline posts scored with the saved model; the bytes-literal marker is dropped first."""
-    from topicvote.functions.text import strip_bytes_prefix
-    posts = inp.table(tb.TIMELINE_POSTS).withColumn("body", strip_bytes_prefix("text"))
-    model = inp.model()
-    return score(inp.with_margins(posts, model, text_col="body"), model)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicvote.operators import metrics
+from topicvote.operators.features import grouped_features
 from topicvote.operators.multiscore import accuracy_under_models
 from topicvote.operators.scoring import PairModel, evaluate, margins
 from topicvote.operators.training import SGDSettings, TrainResult, train_pairwise
@@ -34,8 +35,8 @@ class LabelledFeatures:
     def __init__(self, inp: Inputs, vector_set: str = "lower", lowercase: bool = False):
         self.inp = inp
         spark = inp.spark
-        feats = inp.featurize(inp.labelled_valid(), vector_set, lowercase).select(
-            "batch_key", "record_id", "label_id", "features")
+        feats = grouped_features(inp.labelled_valid(), inp.vocab(vector_set, lowercase),
+                                 ["batch_key", "label_id"])
         self.path = work_dir(spark, "labelled_features")
         feats.write.partitionBy("batch_key").parquet(self.path)
         self.table = spark.read.parquet(self.path)
@@ -84,7 +85,8 @@ def train_pairwise_batch(spark: SparkSession, data_dir: str, batch_key: str = DE
     """One update of all pair models on one batch, from the saved (warm-start) weights."""
     inp = Inputs(spark, data_dir)
     start = inp.model()
-    rows = inp.featurize(inp.labelled_valid().where(F.col("batch_key") == batch_key))
+    rows = grouped_features(inp.labelled_valid().where(F.col("batch_key") == batch_key), inp.vocab(),
+                            ["label_id"])
     res = train_pairwise(rows.select("label_id", "features"), start.weights, start.pairs)
     data = [(a, b, [float(v) for v in w], int(n), int(s))
             for (a, b), w, n, s in zip(start.pairs, res.weights, res.n_rows, res.steps)]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicvote.functions.labels import REASON_OK, label_id, label_reason
-from topicvote.operators.features import project_vocabulary, with_features
+from topicvote.operators.features import grouped_features, project_vocabulary, with_features
 from topicvote.operators.scoring import PairModel, classify, evaluate
 from topicvote.operators.training import SGDSettings, train_pairwise
 from topicvote.sources.model_store import ModelStore
@@ -110,7 +110,7 @@ class OnlineContext:
     def train_and_commit(self, valid: DataFrame, n_valid: int, batch_id: int, batch_key: str | None,
                          writer: str, model: PairModel) -> int:
         """One update on the valid rows and a new committed version; returns the version."""
-        feats = with_features(valid, self.vocab).select("label_id", "features")
+        feats = grouped_features(valid, self.vocab, ["label_id"]).select("label_id", "features")
         res = train_pairwise(feats, model.weights, model.pairs, self.settings, n_rows=n_valid)
         frame = self.spark.createDataFrame(
             [(a, b, [float(x) for x in w]) for (a, b), w in zip(model.pairs, res.weights)],
