@@ -124,3 +124,11 @@ def test_grouped_features_equal_joined_features(spark):
     b = {r["record_id"]: (r["label_id"], list(r["features"]), r["n_known"])
          for r in with_features(recs, vocab).collect()}
     assert a == b and len(a) == 4
+
+
+def test_model_frame_round_trips_exactly(spark):
+    rng = np.random.default_rng(9)
+    w = rng.normal(size=(15, 50)) * 10.0 ** rng.integers(-12, 6, size=(15, 50))
+    model = _model(w)
+    back = {(r["class_a"], r["class_b"]): r["weights"] for r in model.to_frame(spark).collect()}
+    assert all(back[p] == list(w[i]) for i, p in enumerate(model.pairs))

@@ -50,18 +50,24 @@ def lookup_token_vectors(records: DataFrame, vocab: Vocabulary, id_col: str = "r
     return occ.join(vocab.lookup_side(), "word", "inner").select(id_col, "pos", "word", "vector")
 
 
+def _component_sums(dim: int) -> list[Column]:
+    # Written as SQL text: one call per component instead of several keeps
+    # plan construction cheap, which matters for per-micro-batch plans.
+    return [F.expr(f"sum(CAST(vector[{i}] AS DOUBLE)) AS _s{i}") for i in range(dim)]
+
+
 def embedding_sums(records: DataFrame, vocab: Vocabulary, id_col: str = "record_id",
                    text_col: str = "text") -> DataFrame:
     """Per record with a known token: n_known and the component sums _s0.._s{dim-1}."""
     known = lookup_token_vectors(records, vocab, id_col, text_col)
-    sums = [F.sum(F.col("vector")[i].cast("double")).alias(f"_s{i}") for i in range(vocab.dim)]
-    return known.groupBy(id_col).agg(F.count(F.lit(1)).cast("int").alias("n_known"), *sums)
+    return known.groupBy(id_col).agg(F.count(F.lit(1)).cast("int").alias("n_known"),
+                                     *_component_sums(vocab.dim))
 
 
 def mean_vector(n_known: Column, dim: int) -> Column:
-    """The mean vector from the sum columns, zeros when nothing is known."""
-    mean = F.array(*[F.col(f"_s{i}") / n_known for i in range(dim)])
-    return F.when(n_known > 0, mean).otherwise(F.array_repeat(F.lit(0.0), dim))
+    """The mean vector from the sum columns (n_known in column ``_n``), zeros when nothing is known."""
+    parts = ", ".join(f"_s{i} / _n" for i in range(dim))
+    return F.expr(f"CASE WHEN _n > 0 THEN array({parts}) ELSE array_repeat(0D, {dim}) END")
 
 
 def with_features(records: DataFrame, vocab: Vocabulary, id_col: str = "record_id",
@@ -71,10 +77,9 @@ def with_features(records: DataFrame, vocab: Vocabulary, id_col: str = "record_i
     ``id_col`` must identify records uniquely.  Every record is kept.
     """
     sums = embedding_sums(records, vocab, id_col, text_col)
-    joined = records.join(sums, id_col, "left")
-    n_known = F.coalesce(F.col("n_known"), F.lit(0))
-    out = joined.withColumn(out_col, mean_vector(n_known, vocab.dim)).withColumn("n_known", n_known)
-    return out.drop(*[f"_s{i}" for i in range(vocab.dim)])
+    joined = records.join(sums, id_col, "left").withColumn("_n", F.coalesce(F.col("n_known"), F.lit(0)))
+    out = joined.withColumn(out_col, mean_vector(F.col("_n"), vocab.dim)).withColumn("n_known", F.col("_n"))
+    return out.drop("_n", *[f"_s{i}" for i in range(vocab.dim)])
 
 
 def grouped_features(records: DataFrame, vocab: Vocabulary, keys: list[str],
@@ -89,10 +94,10 @@ def grouped_features(records: DataFrame, vocab: Vocabulary, keys: list[str],
     """
     occ = records.select(id_col, *keys, F.posexplode_outer(clean_text(text_col)).alias("pos", "word"))
     joined = occ.join(vocab.lookup_side(), "word", "left")
-    sums = [F.sum(F.col("vector")[i].cast("double")).alias(f"_s{i}") for i in range(vocab.dim)]
-    grouped = joined.groupBy(id_col, *keys).agg(F.count("vector").cast("int").alias("n_known"), *sums)
-    n_known = F.col("n_known")
-    return grouped.select(id_col, *keys, mean_vector(n_known, vocab.dim).alias(out_col), n_known)
+    grouped = joined.groupBy(id_col, *keys).agg(F.count("vector").cast("int").alias("_n"),
+                                                *_component_sums(vocab.dim))
+    return grouped.select(id_col, *keys, mean_vector(F.col("_n"), vocab.dim).alias(out_col),
+                          F.col("_n").alias("n_known"))
 
 
 def mean_embedding(records: DataFrame, vocab: Vocabulary, id_col: str = "record_id",

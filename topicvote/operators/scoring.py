@@ -68,6 +68,23 @@ class PairModel:
     def to_rows(self) -> list[tuple[int, int, list[float]]]:
         return [(a, b, [float(x) for x in w]) for (a, b), w in zip(self.pairs, self.weights)]
 
+    def to_frame(self, spark) -> DataFrame:
+        """The model as a (class_a, class_b, weights) DataFrame built from literals.
+
+        It is model-sized; building it in the JVM keeps Python workers out of
+        the jobs that write it.
+        """
+        rows = ", ".join(
+            f"named_struct('class_a', {a}, 'class_b', {b}, 'weights', "
+            f"array({', '.join(_double_sql(x) for x in w)}))"
+            for (a, b), w in zip(self.pairs, self.weights))
+        return spark.range(1).selectExpr(f"inline(array({rows}))")
+
+
+def _double_sql(x: float) -> str:
+    """A SQL double literal that reads back as exactly ``x``."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
 
 def _balanced_sum(terms: list[Column]) -> Column:
     while len(terms) > 1:

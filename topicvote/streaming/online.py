@@ -112,15 +112,14 @@ class OnlineContext:
         """One update on the valid rows and a new committed version; returns the version."""
         feats = grouped_features(valid, self.vocab, ["label_id"]).select("label_id", "features")
         res = train_pairwise(feats, model.weights, model.pairs, self.settings, n_rows=n_valid)
-        frame = self.spark.createDataFrame(
-            [(a, b, [float(x) for x in w]) for (a, b), w in zip(model.pairs, res.weights)],
-            "class_a int, class_b int, weights array<double>")
+        trained = model.with_weights(res.weights)
+        frame = trained.to_frame(self.spark)
         version = self.store.next_version()
         self.store.save(frame, version, batch_id=batch_id, batch_key=batch_key,
                         n_rows=n_valid, writer=writer)
         if self._commits is not None:
             self._commits[(writer, batch_id)] = version
-        self._model = (version, model.with_weights(res.weights, version))
+        self._model = (version, trained.with_weights(res.weights, version))
         return version
 
 
