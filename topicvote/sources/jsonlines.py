@@ -41,8 +41,10 @@ def write_posts_json(posts: DataFrame, path: str, mode: str = "append") -> None:
     ``append`` keeps earlier lines; ``overwrite`` replaces the folders of the
     accounts present in ``posts`` and leaves the others alone.
     """
-    lines = posts.select("account", post_line().alias("value"))
-    writer = lines.repartition("account").write.partitionBy("account")
+    # No shuffle by account: every task writes its own file per account it holds,
+    # so an account with a large share of the posts is written in parallel.
+    lines = posts.select("account", post_line().alias("value")).sortWithinPartitions("account")
+    writer = lines.write.partitionBy("account")
     if mode == "overwrite":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
