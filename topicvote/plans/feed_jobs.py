@@ -270,3 +270,22 @@ SELECT account, rn, status_id, created_at, text FROM (
   FROM posts)
 WHERE rn <= 100
 """
+
+_PARSED_SQL = (
+    "CASE WHEN regexp_full_match(created_at, "
+    "'[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}') "
+    "THEN CAST(timezone('UTC', try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y')) AS TIMESTAMP) END")
+
+LINES_IN_WEEK_SQL = f"""
+SELECT status_id, account, fetched_at, ts FROM (SELECT *, {_PARSED_SQL} AS ts FROM feed_posts)
+WHERE ts BETWEEN TIMESTAMP '{WEEK_BEGIN}' AND TIMESTAMP '{WEEK_END}'
+"""
+
+WEEKLY_ACCOUNT_ACTIVITY_SQL = f"""
+WITH kept AS (
+  SELECT account FROM (SELECT *, {_PARSED_SQL} AS ts FROM feed_posts)
+  WHERE in_reply_to_status_id IS NULL AND ts BETWEEN TIMESTAMP '{WEEK_BEGIN}' AND TIMESTAMP '{WEEK_END}')
+SELECT a.account, count(k.account) AS n, round(count(k.account) / 7.0, 2) AS per_day
+FROM account_topics a LEFT JOIN kept k ON k.account = a.account
+GROUP BY a.account
+"""

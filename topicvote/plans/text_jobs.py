@@ -85,3 +85,19 @@ def time_bucket(spark: SparkSession, data_dir: str, begin: str = SPAN_BEGIN) ->
     return (_feed(spark, data_dir).select("status_id", "fetched_at", ts.alias("ts"))
             .withColumn("bucket_start", start)
             .withColumn("batch_key", tm.hour_key("bucket_start")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by
+# the tests as an independent statement of what the jobs above return.
+
+#: The creation instant in UTC, or NULL: the written shape, then the parse from the month on.
+PARSED_CREATED_AT_SQL = (
+    "CASE WHEN regexp_full_match(created_at, "
+    "'[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}') "
+    "THEN CAST(timezone('UTC', try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y')) AS TIMESTAMP) END")
+
+CREATION_INSTANTS_SQL = f"SELECT status_id, fetched_at, {PARSED_CREATED_AT_SQL} AS ts FROM feed_posts"
+
+CREATION_HOURS_SQL = f"""
+SELECT status_id, fetched_at, strftime({PARSED_CREATED_AT_SQL}, '%Y%m%d_%H') AS hour_key FROM feed_posts
+"""
