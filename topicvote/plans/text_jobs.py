@@ -101,3 +101,27 @@ CREATION_INSTANTS_SQL = f"SELECT status_id, fetched_at, {PARSED_CREATED_AT_SQL}
 CREATION_HOURS_SQL = f"""
 SELECT status_id, fetched_at, strftime({PARSED_CREATED_AT_SQL}, '%Y%m%d_%H') AS hour_key FROM feed_posts
 """
+
+#: clean_text on labelled records, as list functions over space-split tokens.
+RECORD_TOKENS_SQL = r"""
+WITH n AS (
+  SELECT record_id,
+    replace(replace(regexp_replace(lower(coalesce(text, '')), 'http[^ \t\n\r\f\x0B]*', '', 'g'),
+                    'via', ' '), '$', 'dollar') AS s
+  FROM labelled_batches),
+m AS (
+  SELECT record_id,
+    replace(replace(replace(replace(replace(regexp_replace(s, '<[^<>]*>', '', 'g'),
+      '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&') AS s
+  FROM n),
+t AS (
+  SELECT record_id,
+    list_filter(
+      list_transform(
+        list_filter(string_split(regexp_replace(s, '[!-/:-@\[-`{-~]', '', 'g'), ' '),
+                    lambda x: NOT regexp_full_match(x, '\p{Nd}+')),
+        lambda x: regexp_replace(x, '[^\p{L}\p{N}]', '', 'g')),
+      lambda x: x <> '') AS tokens
+  FROM m)
+SELECT record_id, CASE WHEN len(tokens) = 0 THEN [''] ELSE tokens END AS tokens FROM t
+"""
