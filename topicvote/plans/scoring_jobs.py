@@ -225,3 +225,48 @@ def accuracy_by_vector_set(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0].unionByName(parts[1])
     return out.withColumn("accuracy", F.try_divide(F.col("n_correct"), F.col("n")))
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by
+# the tests as an independent statement of what the jobs above return.
+
+#: Winners per unlabelled record: tokens cleaned with list functions, each known
+#: token's dot product with every pair of the highest complete version, averaged
+#: per record (zero without known tokens), one vote per pair, all top classes.
+UNLABELLED_WINNERS_SQL = r"""
+WITH n AS (
+  SELECT record_id,
+    replace(replace(regexp_replace(lower(coalesce(text, '')), 'http[^ \t\n\r\f\x0B]*', '', 'g'),
+                    'via', ' '), '$', 'dollar') AS s
+  FROM unlabelled_posts),
+m AS (
+  SELECT record_id,
+    replace(replace(replace(replace(replace(regexp_replace(s, '<[^<>]*>', '', 'g'),
+      '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&') AS s
+  FROM n),
+occ AS (
+  SELECT record_id, unnest(
+    list_filter(
+      list_transform(
+        list_filter(string_split(regexp_replace(s, '[!-/:-@\[-`{-~]', '', 'g'), ' '),
+                    lambda x: NOT regexp_full_match(x, '\p{Nd}+')),
+        lambda x: regexp_replace(x, '[^\p{L}\p{N}]', '', 'g')),
+      lambda x: x <> '')) AS word
+  FROM m),
+rows AS (SELECT DISTINCT version, class_a, class_b, weights FROM pair_weights
+         WHERE class_a >= 0 AND class_a < class_b AND class_b <= 5),
+model AS (SELECT class_a, class_b, weights FROM rows
+          WHERE version = (SELECT max(version) FROM
+                           (SELECT version FROM rows GROUP BY version HAVING count(*) = 15))),
+known AS (SELECT o.record_id, CAST(v.vector AS DOUBLE[]) AS vector
+          FROM occ o JOIN word_vectors v ON v.vector_set = 'lower' AND v.word = o.word),
+margins AS (SELECT k.record_id, p.class_a, p.class_b, avg(list_inner_product(k.vector, p.weights)) AS margin
+            FROM known k, model p GROUP BY ALL),
+pair_votes AS (
+  SELECT u.record_id, CASE WHEN coalesce(g.margin, 0) > 0 THEN p.class_a ELSE p.class_b END AS cls
+  FROM unlabelled_posts u CROSS JOIN model p
+  LEFT JOIN margins g ON g.record_id = u.record_id AND g.class_a = p.class_a AND g.class_b = p.class_b),
+votes AS (SELECT record_id, cls, count(*) AS v FROM pair_votes GROUP BY ALL),
+tops AS (SELECT record_id, cls, v, max(v) OVER (PARTITION BY record_id) AS top FROM votes)
+SELECT record_id, list_sort(list(cls)) AS winners FROM tops WHERE v = top GROUP BY record_id
+"""
