@@ -187,8 +187,8 @@ def _train_distributed(rows: DataFrame, w0: np.ndarray, pairs, settings: SGDSett
                                       ("n", pa.float64())]))
 
             parts = cached.mapInArrow(partial, _GRAD_SCHEMA)
-            summed = parts.groupBy("p").agg(
-                F.array(*[F.sum(F.col("g")[i]) for i in range(dim)]).alias("g")).collect()
+            sums = ", ".join(f"sum(g[{i}])" for i in range(dim))
+            summed = parts.groupBy("p").agg(F.expr(f"array({sums})").alias("g")).collect()
             g = np.zeros_like(w)
             for r in summed:
                 g[r["p"]] = np.array(r["g"], dtype=np.float64)
