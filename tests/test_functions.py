@@ -12,6 +12,7 @@ def _one(spark, expr, values, schema="t string"):
     return [r[0] for r in df.select(expr).collect()]
 
 
+# Made-up post texts for the test, each aimed at one cleaning rule.
 CLEAN_CASES = [
     ("Rates RISE https://x.example/a via @desk", ["rates", "rise", "desk"]),
     ("Aviation trivia", ["a", "tion", "tri"]),

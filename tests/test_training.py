@@ -1,4 +1,4 @@
-"""Pairwise training: fixture weights, both execution paths, ordering."""
+"""Pairwise training: known weights, both execution paths, early stopping."""
 
 import numpy as np
 import pytest

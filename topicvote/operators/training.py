@@ -102,7 +102,7 @@ def descend(grad_fn, w0: np.ndarray, n_rows: np.ndarray, settings: SGDSettings)
 
 def train_arrays(x: np.ndarray, labels: np.ndarray, w0: np.ndarray,
                  pairs: list[tuple[int, int]], settings: SGDSettings = SGDSettings()) -> TrainResult:
-    """The update on in-memory arrays (the bounded-batch path, and a reference for tests)."""
+    """The update on in-memory arrays (the bounded-batch path; tests compare against it)."""
     member, _ = _targets(labels, pairs)
     n_rows = member.sum(axis=0)
 

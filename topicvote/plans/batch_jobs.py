@@ -194,7 +194,7 @@ def binarize_label(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.when(F.col("label_id") == F.col("p.class_a"), 1.0).otherwise(0.0).alias("y"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used by
+# DuckDB SQL over the same tables (registered as views under their names), used by
 # the tests as an independent statement of what the jobs above return.
 
 _VALID_LABEL_SQL = ("CASE WHEN regexp_full_match(trim(label), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "

@@ -235,7 +235,7 @@ def poll_recent_posts(spark: SparkSession, data_dir: str, now: str = POLL_NOW,
     return kept
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used by
+# DuckDB SQL over the same tables (registered as views under their names), used by
 # the tests as an independent statement of what the jobs above return.
 
 NON_REPLY_LINES_SQL = """

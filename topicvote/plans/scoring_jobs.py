@@ -126,8 +126,7 @@ def export_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = classify_posts(spark, data_dir).select(
         "record_id", "text", F.to_json("predicted").alias("predicted"))
     target = out_dir or work_dir(spark, "export_predictions")
-    rows.select("text", "predicted").write.mode("overwrite").option("header", True) \
-        .option("escape", '"').csv(target)
+    rows.select("text", "predicted").write.option("header", True).option("escape", '"').csv(target)
     return rows
 
 
@@ -227,7 +226,7 @@ def accuracy_by_vector_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used by
+# DuckDB SQL over the same tables (registered as views under their names), used by
 # the tests as an independent statement of what the jobs above return.
 
 #: Winners per unlabelled record: tokens cleaned with list functions, each known

@@ -87,7 +87,7 @@ def time_bucket(spark: SparkSession, data_dir: str, begin: str = SPAN_BEGIN) ->
             .withColumn("batch_key", tm.hour_key("bucket_start")))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used by
+# DuckDB SQL over the same tables (registered as views under their names), used by
 # the tests as an independent statement of what the jobs above return.
 
 #: The creation instant in UTC, or NULL: the written shape, then the parse from the month on.
