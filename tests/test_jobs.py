@@ -127,3 +127,15 @@ def test_capped_history_brute_force(spark, odd):
         want |= {(acc, int(i), r) for r, i in enumerate(ids, 1)}
     got = {(r["account"], r["status_id"], r["rn"]) for r in feed_jobs.capped_history(spark, odd).collect()}
     assert got == want
+
+
+def test_account_topic_agreement(spark, odd):
+    rows = author_jobs.account_topic_agreement(spark, odd).collect()
+    inp = Inputs(spark, odd)
+    assert len(rows) == inp.table(tb.ACCOUNT_TOPICS).count()
+    listed = {r["account"] for r in rows}
+    posts = (inp.table(tb.FEED_POSTS).where(F.col("account").isin(list(listed)))
+             .dropDuplicates(["status_id"]).count())
+    assert sum(r["n_posts"] for r in rows) <= posts
+    assert all(0 <= r["n_agree"] <= r["n_posts"] for r in rows)
+    assert all((r["share"] is None) == (r["n_posts"] == 0) for r in rows)

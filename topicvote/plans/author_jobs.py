@@ -72,3 +72,30 @@ def author_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every author in one pass: post count, per-class counts and dominant topic."""
     inp = Inputs(spark, data_dir)
     return profile(scored_timelines(inp, inp.table(tb.TIMELINE_POSTS)), inp.names)
+
+
+def account_topic_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed account: how many of its posts the saved model gives the account's own topic.
+
+    Labels come from the account list, so an account whose posts drift to
+    another topic trains the models on wrong labels; this report finds them.
+    Each post counts once (its first fetched line).  A post agrees when the
+    account's class is among its winners; ``share`` = agreeing / posts, null
+    for an account without posts.
+    """
+    from topicvote.operators import prepare as pp
+    inp = Inputs(spark, data_dir)
+    accounts = inp.table(tb.ACCOUNT_TOPICS).select("account", "label")
+    posts = pp.distinct_posts(inp.table(tb.FEED_POSTS).select("status_id", "account", "text", "fetched_at"))
+    listed = pp.label_by_account(posts, accounts)
+    model = inp.model()
+    scored = score(inp.with_margins(listed, model, id_col="status_id", keys=["account", "label"]), model)
+    per_account = scored.groupBy("account").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.sum(F.when(F.array_contains("winners", F.col("label")), 1).otherwise(0)).cast("long").alias("n_agree"))
+    names = F.array(*[F.lit(n) for n in inp.names])
+    return (accounts.join(per_account, "account", "left")
+            .select("account", "label", F.get(names, F.col("label")).alias("name"),
+                    F.coalesce("n_posts", F.lit(0)).cast("long").alias("n_posts"),
+                    F.coalesce("n_agree", F.lit(0)).cast("long").alias("n_agree"),
+                    F.try_divide(F.col("n_agree"), F.col("n_posts")).alias("share")))
