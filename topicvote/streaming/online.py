@@ -260,34 +260,39 @@ def online_handler(ctx: OnlineContext, writer: str, predictions_dir: str, report
     control_batch = control_handler(ctx, status_dir, export_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        role_row = batch.select("role").distinct().collect()
-        roles = {r["role"] for r in role_row}
-        if "unlabelled" in roles:
-            classify_batch(batch.where(F.col("role") == "unlabelled"), batch_id)
-        if "control" in roles:
-            control_batch(batch.where(F.col("role") == "control"), batch_id)
-        if "labelled" not in roles:
-            return
-        if ctx.committed_version(writer, batch_id) is not None:
-            return  # replay: the report and the version are already written
-        labelled = ctx.with_labels(batch.where(F.col("role") == "labelled")).persist()
+        labelled = ctx.with_labels(batch).persist()
         try:
-            n_all, n_bad, key = _summary(labelled)
-            _quarantine(labelled, quarantine_dir, batch_id, n_bad)
-            valid = labelled.where(F.col("reason") == REASON_OK)
+            # One small aggregate gives the file's role, its label counts and its key.
+            ok = F.col("reason") == REASON_OK
+            head = labelled.agg(F.collect_set("role").alias("roles"),
+                                F.count(F.when(ok & (F.col("role") == "labelled"), 1)).alias("ok"),
+                                F.count(F.when(~ok & (F.col("role") == "labelled"), 1)).alias("bad"),
+                                F.min(F.when(F.col("role") == "labelled", F.col("batch_key"))).alias("key")
+                                ).first()
+            roles = set(head["roles"])
+            if "unlabelled" in roles:
+                classify_batch(batch.where(F.col("role") == "unlabelled"), batch_id)
+            if "control" in roles:
+                control_batch(batch.where(F.col("role") == "control"), batch_id)
+            if "labelled" not in roles or ctx.committed_version(writer, batch_id) is not None:
+                return  # nothing to train, or a replay whose report and version exist
+            n_valid, key = int(head["ok"]), head["key"]
+            rows = labelled.where(F.col("role") == "labelled")
+            _quarantine(rows, quarantine_dir, batch_id, int(head["bad"]))
+            valid = rows.where(ok)
             model = ctx.current_model()
-            scored = evaluate(ctx.with_margins(valid, model), model)
-            summary = scored.agg(F.count(F.lit(1)).alias("n"),
-                                 F.coalesce(F.sum("correct"), F.lit(0)).cast("long").alias("n_correct"))
-            n_valid = None
-            for r in summary.collect():
-                n_valid = int(r["n"])
-                report = [(batch_id, key, model.version, n_valid, int(r["n_correct"]),
-                           (r["n_correct"] / n_valid) if n_valid else None)]
-            ctx.spark.createDataFrame(
-                report, "batch_id long, batch_key string, model_version long, n long, "
-                        "n_correct long, accuracy double"
-            ).write.mode("overwrite").parquet(f"{report_dir}/batch_{batch_id}")
+            n_correct = 0
+            if n_valid:
+                scored = evaluate(ctx.with_margins(valid, model), model)
+                n_correct = int(scored.agg(F.coalesce(F.sum("correct"), F.lit(0))).first()[0])
+            accuracy = repr(n_correct / n_valid) if n_valid else "NULL"
+            key_sql = "NULL" if key is None else "'" + key.replace("'", "''") + "'"
+            report = ctx.spark.range(1).selectExpr(
+                f"CAST({batch_id} AS BIGINT) AS batch_id", f"CAST({key_sql} AS STRING) AS batch_key",
+                f"CAST({model.version if model.version is not None else 'NULL'} AS BIGINT) AS model_version",
+                f"CAST({n_valid} AS BIGINT) AS n", f"CAST({n_correct} AS BIGINT) AS n_correct",
+                f"CAST({accuracy} AS DOUBLE) AS accuracy")
+            report.write.mode("overwrite").parquet(f"{report_dir}/batch_{batch_id}")
             if n_valid:
                 ctx.train_and_commit(valid, n_valid, batch_id, key, writer, model)
         finally:
