@@ -139,3 +139,25 @@ def test_account_topic_agreement(spark, odd):
     assert sum(r["n_posts"] for r in rows) <= posts
     assert all(0 <= r["n_agree"] <= r["n_posts"] for r in rows)
     assert all((r["share"] is None) == (r["n_posts"] == 0) for r in rows)
+
+
+def _plain_clean(text):
+    """The cleaning rules written plainly in Python, one step at a time."""
+    import re
+    import string
+    t = (text or "").lower()
+    t = re.sub(r"http[^ \t\n\r\f\v]*", "", t)
+    t = t.replace("via", " ").replace("$", "dollar")
+    t = re.sub(r"<[^<>]*>", "", t)
+    for entity, char in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")]:
+        t = t.replace(entity, char)
+    t = "".join(c for c in t if c not in string.punctuation)
+    tokens = ["".join(c for c in tok if c.isalnum()) for tok in t.split(" ") if not tok.isdigit()]
+    return [tok for tok in tokens if tok] or [""]
+
+
+def test_clean_text_brute_force_on_feed(spark, odd):
+    from topicvote.functions.text import clean_text
+    rows = (spark.read.parquet(f"{odd}/feed_posts.parquet")
+            .select("text", clean_text("text").alias("tokens")).collect())
+    assert rows and all(list(r["tokens"]) == _plain_clean(r["text"]) for r in rows)
