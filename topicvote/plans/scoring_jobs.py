@@ -229,15 +229,16 @@ def accuracy_by_vector_set(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB SQL over the same tables (registered as views under their names), used by
 # the tests as an independent statement of what the jobs above return.
 
-#: Winners per unlabelled record: tokens cleaned with list functions, each known
-#: token's dot product with every pair of the highest complete version, averaged
-#: per record (zero without known tokens), one vote per pair, all top classes.
-UNLABELLED_WINNERS_SQL = r"""
+#: Winners per record of a record table: tokens cleaned with list functions,
+#: each known token's dot product with every pair of the highest complete
+#: version, averaged per record (zero without known tokens), one vote per pair,
+#: all top classes.
+_RECORD_WINNERS_SQL = r"""
 WITH n AS (
   SELECT record_id,
     replace(replace(regexp_replace(lower(coalesce(text, '')), 'http[^ \t\n\r\f\x0B]*', '', 'g'),
                     'via', ' '), '$', 'dollar') AS s
-  FROM unlabelled_posts),
+  FROM {records}),
 m AS (
   SELECT record_id,
     replace(replace(replace(replace(replace(regexp_replace(s, '<[^<>]*>', '', 'g'),
@@ -247,9 +248,9 @@ occ AS (
   SELECT record_id, unnest(
     list_filter(
       list_transform(
-        list_filter(string_split(regexp_replace(s, '[!-/:-@\[-`{-~]', '', 'g'), ' '),
-                    lambda x: NOT regexp_full_match(x, '\p{Nd}+')),
-        lambda x: regexp_replace(x, '[^\p{L}\p{N}]', '', 'g')),
+        list_filter(string_split(regexp_replace(s, '[!-/:-@\[-`{{-~]', '', 'g'), ' '),
+                    lambda x: NOT regexp_full_match(x, '\p{{Nd}}+')),
+        lambda x: regexp_replace(x, '[^\p{{L}}\p{{N}}]', '', 'g')),
       lambda x: x <> '')) AS word
   FROM m),
 rows AS (SELECT DISTINCT version, class_a, class_b, weights FROM pair_weights
@@ -263,9 +264,27 @@ margins AS (SELECT k.record_id, p.class_a, p.class_b, avg(list_inner_product(k.v
             FROM known k, model p GROUP BY ALL),
 pair_votes AS (
   SELECT u.record_id, CASE WHEN coalesce(g.margin, 0) > 0 THEN p.class_a ELSE p.class_b END AS cls
-  FROM unlabelled_posts u CROSS JOIN model p
+  FROM {records} u CROSS JOIN model p
   LEFT JOIN margins g ON g.record_id = u.record_id AND g.class_a = p.class_a AND g.class_b = p.class_b),
 votes AS (SELECT record_id, cls, count(*) AS v FROM pair_votes GROUP BY ALL),
 tops AS (SELECT record_id, cls, v, max(v) OVER (PARTITION BY record_id) AS top FROM votes)
 SELECT record_id, list_sort(list(cls)) AS winners FROM tops WHERE v = top GROUP BY record_id
 """
+
+UNLABELLED_WINNERS_SQL = _RECORD_WINNERS_SQL.format(records="unlabelled_posts")
+
+#: Per batch: valid labelled records, how many have their class among the winners, the share.
+LABELLED_ACCURACY_SQL = """
+WITH valid AS (
+  SELECT * FROM (SELECT *, CASE WHEN regexp_full_match(trim(label), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                                 AND TRY_CAST(trim(label) AS DOUBLE) IN (0, 1, 2, 3, 4, 5)
+                                THEN CAST(TRY_CAST(trim(label) AS DOUBLE) AS INTEGER) END AS label_id
+                 FROM labelled_batches)
+  WHERE label_id IS NOT NULL),
+w AS (""" + _RECORD_WINNERS_SQL.format(records="valid") + """)
+SELECT v.batch_key, count(*) AS n,
+       sum(CASE WHEN list_contains(w.winners, v.label_id) THEN 1 ELSE 0 END) AS n_correct,
+       sum(CASE WHEN list_contains(w.winners, v.label_id) THEN 1 ELSE 0 END) / count(*) AS accuracy
+FROM valid v JOIN w ON w.record_id = v.record_id
+GROUP BY v.batch_key
+"""
