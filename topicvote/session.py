@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -41,13 +42,35 @@ def build_session(master: str = "local[*]", app_name: str = "topicvote",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the job settings to an existing session (idempotent)."""
+    """Apply the job settings to an existing session and give its workers this package (idempotent)."""
     for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's source to the Python workers, once per application.
+
+    Functions that run on the workers import the package, which need not be
+    installed there.  Spark distributes the archive itself.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_topicvote_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="topicvote-")), "topicvote.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for folder, _, files in os.walk(package):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(package)))
+    context.addPyFile(archive)
+    context._topicvote_shipped = True
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, created for local sessions where unset."""
     sc = spark.sparkContext
