@@ -12,10 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicvote.llm import bpe, packing, tables, token_counts, token_files
+from topicvote.llm import (bpe, packing, quality_classifier, quality_rules, simhash, tables, token_counts, token_files,
+                           toxicity)
+from topicvote.llm.labelled import held_out
 
 #: Tokens of a training sequence, and of a document that is over the limit.
 SEQUENCE_TOKENS, LIMIT_TOKENS = 2048, 4096
+#: Scores from which a document counts as toxic, and as good.
+TOXIC_FROM, GOOD_FROM = 0.3, 0.7
+#: Words of a shingle, and differing bits of linked fingerprints.
+SHINGLE_WORDS, RADIUS_BITS = 4, 4
 
 
 def _tokenizer(folder: str | None, name: str) -> str:
@@ -66,3 +72,34 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     counts = token_counts.count_tokens(docs, _tokenizer(tokenizer_dir, "piece_bpe_32k.model"),
                                        cache_path or tables.new_folder(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > LIMIT_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text for toxicity, with the nearest labelled examples as evidence."""
+    docs, labels = tables.read(spark, data_dir, "documents"), tables.read(spark, data_dir, "labels")
+    return _judged(toxicity.score(docs, labels, "toxic"), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text for quality."""
+    docs, labels = tables.read(spark, data_dir, "documents"), tables.read(spark, data_dir, "labels")
+    scored = quality_classifier.score(spark, quality_classifier.fit(docs, labels, "quality"))
+    return _judged(docs.select("doc_id", scored("text").alias("score")), GOOD_FROM)
+
+
+def _judged(scores: DataFrame, threshold: float) -> DataFrame:
+    others = [c for c in scores.columns if c not in ("doc_id", "score")]
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"), *others)
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics of every text, and whether the quality rules keep it."""
+    judged = quality_rules.judge(tables.read(spark, data_dir, "documents"), keep_text=False)
+    return judged.select("doc_id", "quality.*")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash of every text and the smallest id of its near-duplicate group."""
+    found = simhash.groups(tables.read(spark, data_dir, "documents"), SHINGLE_WORDS, RADIUS_BITS)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
