@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicvote.llm import (bpe, packing, quality_classifier, quality_rules, simhash, tables, token_counts, token_files,
-                           toxicity)
+from topicvote.llm import (bpe, multiset_hash, packing, quality_classifier, quality_rules, secrets, simhash, tables,
+                           token_counts, token_files, toxicity)
 from topicvote.llm.labelled import held_out
 
 #: Tokens of a training sequence, and of a document that is over the limit.
@@ -41,14 +41,18 @@ def token_id_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; one row per placed piece."""
     pieces = token_pieces(tables.read(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_dir)
-    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS, ["doc_id", "piece"])
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS, ["row", "piece"])
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' ids, each ended by id 0, cut to the sequence length and kept as a table."""
+    """The documents' ids, each ended by id 0, cut to the sequence length and kept as a table.
+
+    ``row`` tells apart documents whose ids repeat.
+    """
     ids = bpe.encode("text", _tokenizer(tokenizer_dir, "word_bpe_49k.json"))
+    docs = docs.withColumn("row", F.monotonically_increasing_id())
     pieces = packing.cut(docs, F.concat(ids, F.unhex(F.lit("00000000"))), SEQUENCE_TOKENS)
-    return tables.keep(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids"),
+    return tables.keep(pieces.select("row", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids"),
                        "token-pieces")
 
 
@@ -103,3 +107,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash of every text and the smallest id of its near-duplicate group."""
     found = simhash.groups(tables.read(spark, data_dir, "documents"), SHINGLE_WORDS, RADIUS_BITS)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-independent fingerprints of every text and of an edited one, with their likeness."""
+    return multiset_hash.compare_with_edits(tables.read(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every text.  A source is an owner, and a document a repository."""
+    docs = tables.read(spark, data_dir, "documents")
+    found = secrets.scan(docs, F.col("source"), F.col("doc_id"), keep_text=False)
+    base = [kind for kind, *_ in secrets.BASE]
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(of_kind, base),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        listed(F.filter("secrets", lambda s: s["live"])).alias("live_spans"))

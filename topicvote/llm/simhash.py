@@ -227,6 +227,15 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("value"), F.col("b").alias("root"))
 
 
+def _classes(hashed: DataFrame, radius: int) -> DataFrame:
+    """``value`` and ``component_id``, the smallest ``id`` it is connected with, of each distinct fingerprint."""
+    distinct = keep(hashed.groupBy("value").agg(F.min("id").alias("first")), "simhash-distinct")
+    roots = components(links(distinct.select("value"), radius))
+    named = distinct.join(roots, "value", "left").withColumn("root", F.coalesce("root", "value"))
+    return named.join(named.groupBy("root").agg(F.min("first").alias("component_id")), "root").select(
+        "value", "root", "component_id")
+
+
 def groups(docs: DataFrame, shingle: int, radius: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``fingerprint`` (signed 64 bits) and ``component_id`` of every document.
 
@@ -236,10 +245,17 @@ def groups(docs: DataFrame, shingle: int, radius: int, id_col: str = "doc_id", t
     never its smallest unless the group has no other.
     """
     hashed = keep(docs.select(F.col(id_col).alias("id"), fingerprints(text_col, shingle).alias("value")), "simhash")
-    distinct = keep(hashed.groupBy("value").agg(F.min("id").alias("first")), "simhash-distinct")
-    roots = components(links(distinct.select("value"), radius))
-    named = distinct.join(roots, "value", "left").withColumn("root", F.coalesce("root", "value"))
-    smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    by_value = named.join(smallest, "root").select("value", "component_id")
-    return hashed.join(by_value, "value").select(F.col("id").alias(id_col), F.col("value").alias("fingerprint"),
-                                                 "component_id")
+    return hashed.join(_classes(hashed, radius), "value").select(
+        F.col("id").alias(id_col), F.col("value").alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int, radius: int, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that with the smallest id, of repeated rows any one."""
+    hashed = keep(docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"),
+                              fingerprints(text_col, shingle).alias("value"),
+                              F.monotonically_increasing_id().alias("row")), "simhash-documents")
+    narrow = hashed.select("id", "value", "row")
+    chosen = (narrow.join(_classes(narrow, radius), "value").groupBy("root")
+              .agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")).select("first.row"))
+    return hashed.join(chosen, "row", "left_semi").select("document.*")
