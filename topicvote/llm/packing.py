@@ -32,9 +32,10 @@ def cut(docs: DataFrame, ids: Column, capacity: int) -> DataFrame:
     Only documents longer than ``capacity`` are cut.  A document without ids
     has no piece.
     """
-    whole = docs.withColumn("ids", ids).where(F.length("ids") > 0)
-    n = F.floor((F.length("ids") - 1) / (4 * capacity))
-    cut_up = whole.withColumn("piece", F.explode(F.sequence(F.lit(0), n.cast("int"))))
+    n = F.floor((F.length("ids") - 1) / (4 * capacity)).cast("int")
+    numbers = F.when(F.length("ids") > 0, F.sequence(F.lit(0), n))
+    # The outer form keeps the optimizer from testing, and so encoding, every text twice.
+    cut_up = docs.withColumn("ids", ids).withColumn("piece", F.explode_outer(numbers)).where("piece is not null")
     return (cut_up.withColumn("start", F.col("piece").cast("long") * capacity)
             .withColumn("ids", F.substring("ids", F.col("piece") * 4 * capacity + 1, F.lit(4 * capacity)))
             .withColumn("length", (F.length("ids") / 4).cast("long")))
