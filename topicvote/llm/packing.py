@@ -4,7 +4,9 @@ Sum-of-squares packing: with ``N(g)`` open sequences that have room for ``g``
 more tokens, a piece goes where the sum of ``N(g)`` squared becomes smallest.
 That keeps the open gaps varied, so later pieces find one that fits exactly.
 Pieces come in a fixed random order, but the short ones last, from the longest
-to the shortest: they fill what is left open.
+to the shortest: they fill what is left open.  Where lengths are spread so that
+few combinations fit, placing all from the longest to the shortest does better,
+so each group tries both and keeps the order that needs fewer sequences.
 
 The choice needs lengths only.  Pieces are dealt at random into groups of about
 ``GROUP_PIECES``, each packed by one task; a group wastes at most a few
@@ -91,10 +93,11 @@ def pack(pieces: DataFrame, capacity: int, order: list[str], n_pieces: int | Non
         import pyarrow as pa
 
         length = table.column("length").to_numpy()
-        short = np.where(length < SHORT_SHARE * capacity, capacity - length, 0)
-        table = table.take(np.lexsort((table.column("packing_order").to_numpy(), short)))
-        group = table.column("packing_group")[0].as_py()
-        sequence, offset = place(table.column("length").to_numpy(), capacity)
+        tie, short = table.column("packing_order").to_numpy(), length < SHORT_SHARE * capacity
+        orders = [np.lexsort((tie, np.where(short, capacity - length, 0))), np.lexsort((tie, capacity - length))]
+        (sequence, offset), order = min(((place(length[o], capacity), o) for o in orders),
+                                        key=lambda placed: placed[0][0].max())
+        table, group = table.take(order), table.column("packing_group")[0].as_py()
         return (table.drop_columns(["packing_group", "packing_order"])
                 .append_column("sequence_id", pa.array(sequence + (group << 32)))
                 .append_column("offset", pa.array(offset)))

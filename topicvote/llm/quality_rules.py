@@ -9,7 +9,7 @@ its group's centre is too large, or if it fails a base rule.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicvote.llm.tables import keep
@@ -146,9 +146,8 @@ def judge(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("l
     sizes = passed.select(*(c.alias(a) for c, a in zip(levels, names))).groupBy(*names).count()
     chosen = sizes.withColumn("key", F.when(F.col("count") >= GROUP_ROWS, F.col(names[0])))
     for name in names[1:]:
-        left = chosen.where(F.col("key").isNull()).groupBy(name).agg(F.sum("count").alias("left"))
-        chosen = (chosen.join(left, name, "left")
-                  .withColumn("key", F.coalesce("key", F.when(F.col("left") >= GROUP_ROWS, F.col(name)))).drop("left"))
+        left = F.sum(F.when(F.col("key").isNull(), F.col("count"))).over(Window.partitionBy(name))
+        chosen = chosen.withColumn("key", F.coalesce("key", F.when(left >= GROUP_ROWS, F.col(name))))
     keys = keep(chosen.where(F.col("key").isNotNull()).select(F.col(names[0]).alias("group"), "key", "count"),
                 "text-groups")
     totals = keys.groupBy("key").agg(F.sum("count").alias("rows"))
