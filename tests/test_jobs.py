@@ -1,5 +1,7 @@
 """Whole jobs on the odd tables (nulls, repeats, dirty labels): laws and brute-force checks."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -83,11 +85,57 @@ def test_learning_curve_schedule(spark, tiny):
     assert all(0 <= r["n_correct"] <= r["n"] for r in rows)
 
 
-@pytest.mark.parametrize("job", [feed_jobs.capped_history, feed_jobs.collect_latest_posts,
-                                 feed_jobs.poll_recent_posts, feed_jobs.build_labelled_batches,
-                                 text_jobs.time_bucket, scoring_jobs.compare_model_versions])
-def test_jobs_run_on_odd_tables(spark, odd, job):
-    assert job(spark, odd).count() >= 0
+def test_versions_are_compared_post_by_post(spark, odd):
+    """Each side equals classifying with that version alone."""
+    from topicvote.operators.scoring import score, winner_names
+    inp = Inputs(spark, odd)
+    rows = {r["record_id"]: r for r in scoring_jobs.compare_model_versions(spark, odd, 4, 5).collect()}
+    for version, side in ((4, "predicted_a"), (5, "predicted_b")):
+        model = inp.model(version)
+        scored = score(inp.with_margins(inp.table("unlabelled_posts"), model, keys=[]), model)
+        want = {r["record_id"]: r["names"] for r in
+                scored.select("record_id", winner_names(F.col("votes"), inp.names).alias("names")).collect()}
+        assert {k: r[side] for k, r in rows.items()} == want
+    assert all(r["same"] == (r["predicted_a"] == r["predicted_b"]) for r in rows.values())
+
+
+def test_labelled_batches_hold_the_week_of_listed_accounts(spark, odd):
+    got = feed_jobs.build_labelled_batches(spark, odd)
+    week = feed_jobs.filter_week_posts(spark, odd)
+    assert got.count() == week.count() > 0
+    topics = {r["account"]: str(r["label"]) for r in Inputs(spark, odd).table("account_topics").collect()}
+    rows = got.collect()
+    assert all(str(r["label"]) == topics[r["account"]] for r in rows)
+    assert all(r["batch_key"][:9] == r["hour_key"][:9] and int(r["hour_key"][9:]) // 12 * 12 == int(r["batch_key"][9:])
+               for r in rows)
+
+
+def test_exported_text_keeps_its_spaces(spark, odd, tmp_path):
+    rows = scoring_jobs.export_predictions(spark, odd, str(tmp_path / "out")).where("text like ' %' or text like '% '")
+    written = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+               .csv(str(tmp_path / "out")))
+    want = [r["text"] for r in rows.collect() if not set(r["text"]) & set("\r\n")]
+    texts = {r["text"] for r in written.collect()}
+    assert all(t in texts for t in want)
+
+
+def test_workers_get_the_package_in_any_folder(tiny, tmp_path):
+    """A session started elsewhere, with the package on the driver's path only."""
+    import subprocess
+    import sys
+    import topicvote
+    root = os.path.dirname(os.path.dirname(os.path.abspath(topicvote.__file__)))
+    code = f"""import sys
+sys.path.insert(0, {root!r})
+from topicvote.session import build_session
+from topicvote.plans import training_jobs, scoring_jobs
+spark = build_session("local[2]", shuffle_partitions=2)
+print("rows", training_jobs.train_pairwise_batch(spark, {tiny!r}).count(),
+      scoring_jobs.accuracy_by_model_version(spark, {tiny!r}).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH" and not k.startswith(("SPARK", "PYSPARK"))}
+    out = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert "rows 15 5" in out.stdout, out.stderr[-2000:]
 
 
 def test_two_phase_top_n_is_exact_with_a_hot_account(spark):

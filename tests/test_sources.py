@@ -43,15 +43,48 @@ def test_delimited_round_trip(spark):
     assert back == want
 
 
-def test_hot_partition_spreads_over_files(spark):
-    rows = [(i, "20240101_00", f"text {i}", "1", "20240101_00", "a") for i in range(40)]
+@pytest.fixture
+def small_partitions(spark):
+    """Split shuffle partitions at a few kilobytes, as a cluster does at hundreds of megabytes."""
+    conf = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4096", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def _files(path, key):
+    return [f for f in glob.glob(f"{path}/{key}/part-*") if not f.endswith(".crc")]
+
+
+def test_hot_batch_spreads_over_files(spark, small_partitions):
+    rng = np.random.default_rng(1)
+    rows = [(i, "20240101_00" if i % 50 else f"20240102_{i % 100:02d}", str(rng.bytes(60)), "1", "20240101_00", "a")
+            for i in range(3000)]
     path = work_dir(spark, "test_spread")
-    delimited.write_delimited(spark.createDataFrame(rows, SCHEMA), path, "labelled",
-                              partition_by="batch_key", order_by="record_id", files_per_partition=4)
-    files = [f for f in glob.glob(f"{path}/batch_key=20240101_00/part-*") if not f.endswith(".crc")]
-    assert 1 < len(files) <= 4
+    df = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    delimited.write_delimited(df, path, "labelled", partition_by="batch_key", order_by="record_id")
+    # A small batch is split only if it shares a shuffle partition with the large one.
+    assert len(_files(path, "batch_key=20240101_00")) > 2
+    assert min(len(_files(path, f"batch_key=20240102_{k}")) for k in ("00", "50")) == 1
     from topicvote.plans.file_jobs import read_batch_folders
-    assert read_batch_folders(spark, path).count() == 40
+    assert read_batch_folders(spark, path).count() == 3000
+
+
+def test_json_store_keeps_names_and_counts_bad_lines(spark, tmp_path):
+    # Made-up lines: a repeated key and a leading tab are still objects.
+    lines = ['{"id":1,"id":1,"text":"a"}', '\t{"id":2}', '[1]', '{"id":3', '', '{"id":4} ']
+    (tmp_path / "account=007").mkdir()
+    (tmp_path / "account=007" / "part-0.txt").write_text("\n".join(lines) + "\n")
+    from pyspark.sql import Observation
+    from topicvote.plans.file_jobs import read_posts_json
+    report = Observation("bad lines")
+    rows = read_posts_json(spark, str(tmp_path), report).collect()
+    assert {r["account"] for r in rows} == {"007"}
+    assert {r["raw"]: r["ok"] for r in rows} == dict(zip(lines, [True, True, False, False, False, True]))
+    assert report.get["n_unparsed"] == 3
 
 
 def test_json_lines_round_trip_and_broken_lines(spark):
@@ -106,3 +139,16 @@ def test_store_saves_whole_versions_after_base(spark):
                        [[float(a), float(b)] for a, b in pairs])
     with pytest.raises(FileExistsError):
         store.save(model, 7)
+
+
+def test_a_version_saved_twice_at_once_has_one_winner(spark, monkeypatch):
+    pairs = [(a, b) for a in range(6) for b in range(a + 1, 6)]
+    path = work_dir(spark, "test_race")
+    first, second = ModelStore(spark, path), ModelStore(spark, path)
+    model = {v: _weights(spark, [(1, a, b, [v]) for a, b in pairs]) for v in (1.0, 2.0)}
+    first.save(model[1.0], 1)
+    monkeypatch.setattr(second, "_exists", lambda p: False)      # it looked before the first one committed
+    with pytest.raises(FileExistsError):
+        second.save(model[2.0], 1)
+    assert {r["weights"][0] for r in first.read().collect()} == {1.0}
+    assert not glob.glob(f"{path}/**/_staging*", recursive=True)

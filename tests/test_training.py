@@ -45,8 +45,8 @@ def _brute_force(x, y, w0, pairs, s=SGDSettings()):
     return out, steps
 
 
-@pytest.mark.parametrize("local_max_rows", [10 ** 9, 0])
-def test_both_paths_match_brute_force(spark, local_max_rows):
+@pytest.mark.parametrize("local_max_bytes", [10 ** 9, 0])
+def test_both_paths_match_brute_force(spark, local_max_bytes):
     rng = np.random.default_rng(11)
     n, dim = 120, 5
     x = rng.normal(size=(n, dim))
@@ -55,7 +55,7 @@ def test_both_paths_match_brute_force(spark, local_max_rows):
     pairs = class_pairs(6)
     df = spark.createDataFrame([(int(c), [float(v) for v in row]) for c, row in zip(y, x)],
                                "label_id int, features array<double>").repartition(3)
-    res = train_pairwise(df, w0, pairs, local_max_rows=local_max_rows)
+    res = train_pairwise(df, w0, pairs, local_max_bytes=local_max_bytes)
     want, steps = _brute_force(x, y, w0, pairs)
     assert np.allclose(res.weights, want, atol=1e-12)
     assert list(res.steps) == steps

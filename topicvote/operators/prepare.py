@@ -89,17 +89,21 @@ RANK_BUCKETS = 32
 
 
 def newest_per_account(posts: DataFrame, n, rank_col: str = "rn",
-                       buckets: int = RANK_BUCKETS) -> DataFrame:
+                       buckets: int = RANK_BUCKETS, most: int | None = None) -> DataFrame:
     """The newest ``n`` posts of each account by status_id (ids grow with time).
 
-    ``n`` is an int or a column (a per-account cap).
+    ``n`` is an int or a column (a per-account cap).  With a column, ``most``
+    names the largest cap: a plain number lets Spark drop rows before it sorts
+    a whole account.
     """
     limit = F.lit(n) if isinstance(n, int) else n
+    most = n if isinstance(n, int) else most
     salt = F.pmod(F.xxhash64("status_id"), F.lit(buckets))
     in_bucket = Window.partitionBy("account", "_salt").orderBy(F.desc("status_id"))
     first = (posts.withColumn("_salt", salt)
              .withColumn("_r1", F.row_number().over(in_bucket))
-             .where(F.col("_r1") <= limit).drop("_salt", "_r1"))
+             .where((F.col("_r1") <= limit) & (F.lit(True) if most is None else F.col("_r1") <= most))
+             .drop("_salt", "_r1"))
     per_account = Window.partitionBy("account").orderBy(F.desc("status_id"))
     return first.withColumn(rank_col, F.row_number().over(per_account)).where(F.col(rank_col) <= limit)
 
@@ -112,7 +116,8 @@ def capped_history(posts: DataFrame, accounts: DataFrame, before: dt.datetime) -
     older = drop_replies(with_created_ts(posts).where(F.col("ts") < tm.ts_literal(before)))
     caps = accounts.select("account", "label", "history_cap")
     listed = join_dimension(older, caps, "account", "inner")
-    ranked = newest_per_account(listed, F.col("history_cap"))
+    most = caps.agg(F.max("history_cap")).first()[0] or 0
+    ranked = newest_per_account(listed, F.col("history_cap"), most=most)
     return (ranked
             .select("account", "status_id", "rn", tx.ascii_replace("text").alias("text"),
                     "label", tm.hour_key("ts").alias("hour_key")))

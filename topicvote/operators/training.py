@@ -16,7 +16,7 @@ trains.  Pairs stop independently.
 
 Two execution paths give the same result:
 
-* **bounded batch** -- when the batch's row count is within ``local_max_rows``
+* **bounded batch** -- when the batch's features are within ``local_max_bytes``
   (a measured bound), its rows are gathered into one Arrow task and all
   iterations run there: one Spark job per batch;
 * **large batch** -- otherwise each iteration is one distributed pass: every
@@ -37,8 +37,9 @@ from pyspark.sql import types as T
 
 from topicvote.operators.multiscore import features_matrix
 
-#: Largest batch, in rows, trained inside a single task.
-LOCAL_MAX_ROWS = 500_000
+#: Largest batch, in bytes of features (rows x width x 8), trained inside a
+#: single task.  A worker holds it twice for a moment.
+LOCAL_MAX_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -165,10 +166,10 @@ def _train_in_one_task(rows: DataFrame, w0: np.ndarray, pairs, settings: SGDSett
 def _train_distributed(rows: DataFrame, w0: np.ndarray, pairs, settings: SGDSettings,
                        label_col: str, features_col: str) -> TrainResult:
     dim = w0.shape[1]
-    counts = rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()
+    cached = rows.select(label_col, features_col).persist()
+    counts = cached.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()
     by_label = {r[label_col]: r["n"] for r in counts}
     n_rows = np.array([by_label.get(a, 0) + by_label.get(b, 0) for a, b in pairs], dtype=np.float64)
-    cached = rows.select(label_col, features_col).persist()
     try:
         def grad(w, active):
             w_step, on = w.copy(), active.copy()
@@ -202,7 +203,7 @@ def _train_distributed(rows: DataFrame, w0: np.ndarray, pairs, settings: SGDSett
 def train_pairwise(rows: DataFrame, w0: np.ndarray, pairs: list[tuple[int, int]],
                    settings: SGDSettings = SGDSettings(), label_col: str = "label_id",
                    features_col: str = "features", n_rows: int | None = None,
-                   local_max_rows: int = LOCAL_MAX_ROWS) -> TrainResult:
+                   local_max_bytes: int = LOCAL_MAX_BYTES) -> TrainResult:
     """One update of every pair on ``rows`` (label_col int, features_col array<double>).
 
     ``n_rows`` may be passed when already known; otherwise it is counted.
@@ -211,6 +212,6 @@ def train_pairwise(rows: DataFrame, w0: np.ndarray, pairs: list[tuple[int, int]]
     if n == 0:
         return TrainResult(np.array(w0, dtype=np.float64, copy=True),
                            np.zeros(len(pairs), dtype=np.int64), np.zeros(len(pairs), dtype=np.int64))
-    if n <= local_max_rows:
+    if n * w0.shape[1] * 8 <= local_max_bytes:
         return _train_in_one_task(rows, w0, pairs, settings, label_col, features_col)
     return _train_distributed(rows, w0, pairs, settings, label_col, features_col)

@@ -28,7 +28,7 @@ def scored_timelines(inp: Inputs, posts: DataFrame, id_col: str = "record_id") -
     model = inp.model()
     body = posts.withColumn("body", F.coalesce(strip_bytes_prefix("text"), F.lit("")))
     scored = score(inp.with_margins(body, model, id_col=id_col, text_col="body", keys=["author"]), model)
-    return scored.where(F.array_max("votes") > 0)
+    return scored if model.pairs else scored.where(F.lit(False))
 
 
 def author_counts(scored: DataFrame, names: list[str]) -> DataFrame:

@@ -117,11 +117,11 @@ def preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def validate_labelled_records(spark: SparkSession, data_dir: str,
-                              quarantine_dir: str | None = None) -> DataFrame:
+                              quarantine_dir: str | None = None, report_dir: str | None = None) -> DataFrame:
     """Each record's label check: the integer class id when valid, else a reason.
 
-    Records that fail are written with their reason to a quarantine table;
-    ``reason_counts`` reports how many records each reason has.
+    Records that fail are written with their reason to a quarantine table, and
+    the number of records per reason to a report table.
     """
     inp, recs = _labelled(spark, data_dir)
     checked = recs.select("record_id", label_id("label", inp.n_classes).alias("label_id"),
@@ -129,6 +129,7 @@ def validate_labelled_records(spark: SparkSession, data_dir: str,
     target = quarantine_dir or work_dir(spark, "quarantine")
     (recs.withColumn("reason", label_reason("label", inp.n_classes))
      .where(F.col("reason") != REASON_OK).write.mode("append").parquet(target))
+    reason_counts(checked).write.parquet(report_dir or work_dir(spark, "label_reasons"))
     return checked
 
 

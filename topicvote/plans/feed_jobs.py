@@ -113,17 +113,18 @@ def account_activity(spark: SparkSession, data_dir: str, begin: str = WEEK_BEGIN
 
 
 def filter_week_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      begin: str = WEEK_BEGIN, end: str = WEEK_END) -> DataFrame:
+                      begin: str = WEEK_BEGIN, end: str = WEEK_END, report_dir: str | None = None) -> DataFrame:
     """One week of listed accounts' non-reply posts; rewritten as JSON lines per account.
 
     The kept lines are returned with their parsed time.  They are also written
-    (overwriting each account's folder) below ``out_dir``; the daily rate per
-    account is ``account_activity``.
+    (overwriting each account's folder) below ``out_dir``, and each listed
+    account's count and daily rate to a report table.
     """
     _, feed, accounts = _inputs(spark, data_dir)
     kept = pp.week_posts(feed.select(*FEED_COLUMNS), accounts, tm.utc(begin), tm.utc(end))
     target = out_dir or work_dir(spark, "filter_week_posts")
     jsonlines.write_posts_json(kept, target, mode="overwrite")
+    pp.account_activity(kept, accounts, 7.0).write.parquet(report_dir or work_dir(spark, "week_activity"))
     return kept.select(*FEED_COLUMNS[:6], "fetched_at", "ts")
 
 

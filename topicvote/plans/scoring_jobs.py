@@ -126,7 +126,8 @@ def export_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = classify_posts(spark, data_dir).select(
         "record_id", "text", F.to_json("predicted").alias("predicted"))
     target = out_dir or work_dir(spark, "export_predictions")
-    rows.select("text", "predicted").write.option("header", True).option("escape", '"').csv(target)
+    (rows.select("text", "predicted").write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(target))
     return rows
 
 

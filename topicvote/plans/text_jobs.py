@@ -6,7 +6,7 @@ the columns it needs are read from Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topicvote.functions import text as tx
@@ -59,17 +59,15 @@ def strip_bytes_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select("record_id", "author", F.coalesce(tx.strip_bytes_prefix("text"), F.lit("")).alias("body"))
 
 
-def parse_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_created_at(spark: SparkSession, data_dir: str, report: Observation | None = None) -> DataFrame:
     """Creation times as UTC instants (offset honoured, weekday unchecked); null if unparseable.
 
-    The number of unparseable values is reported by ``count_unparseable``.
+    ``report`` receives ``n_unparseable`` when the result is first used, without
+    another pass over the feed.
     """
-    return _feed(spark, data_dir).select("status_id", "fetched_at", tm.parse_created_at("created_at").alias("ts"))
-
-
-def count_unparseable(parsed: DataFrame) -> int:
-    """How many creation times did not parse (a small aggregate)."""
-    return parsed.where(F.col("ts").isNull()).count()
+    parsed = _feed(spark, data_dir).select(
+        "status_id", "fetched_at", tm.parse_created_at("created_at").alias("ts"))
+    return parsed.observe(report or Observation("parse_created_at"), F.count_if(F.col("ts").isNull()).alias("n_unparseable"))
 
 
 def hour_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ class LabelledFeatures:
         feats = grouped_features(inp.labelled_valid(), inp.vocab(vector_set, lowercase),
                                  ["batch_key", "label_id"])
         self.path = work_dir(spark, "labelled_features")
-        feats.write.partitionBy("batch_key").parquet(self.path)
+        feats.hint("rebalance", "batch_key").write.partitionBy("batch_key").parquet(self.path)
         self.table = spark.read.parquet(self.path)
         self.dim = inp.vocab(vector_set, lowercase).dim
         rows = self.table.groupBy("batch_key").agg(F.count(F.lit(1)).alias("n")).collect()

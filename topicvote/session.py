@@ -23,6 +23,8 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Per-account caps reach thousands of posts; below this, tasks drop rows before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
 }
 
 

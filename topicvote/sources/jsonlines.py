@@ -41,9 +41,9 @@ def write_posts_json(posts: DataFrame, path: str, mode: str = "append") -> None:
     ``append`` keeps earlier lines; ``overwrite`` replaces the folders of the
     accounts present in ``posts`` and leaves the others alone.
     """
-    # No shuffle by account: every task writes its own file per account it holds,
-    # so an account with a large share of the posts is written in parallel.
-    lines = posts.select("account", post_line().alias("value")).sortWithinPartitions("account")
+    # Small accounts get one file; one with a large share of the posts is split over several tasks.
+    lines = (posts.select("account", post_line().alias("value")).hint("rebalance", "account")
+             .sortWithinPartitions("account"))
     writer = lines.write.partitionBy("account")
     if mode == "overwrite":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -58,8 +58,11 @@ def read_posts_json(spark: SparkSession, path: str) -> DataFrame:
     ``ok`` is false when the line is not a JSON object; its fields are then null.
     Other keys are ignored.  A number where text is expected reads as its text.
     """
-    raw = spark.read.text(path).withColumn("account", F.col("account").cast("string"))
-    ok = F.trim("value").startswith("{") & F.try_parse_json("value").isNotNull()
+    raw = spark.read.schema("value string, account string").text(path)   # a name such as 007 stays text
+    # The strict parser refuses objects that repeat a key; reading the keys does not.
+    whole = F.try_parse_json("value").isNotNull() | (
+        F.from_json("value", "map<string,string>").isNotNull() & F.col("value").rlike(r"\}\s*$"))
+    ok = F.coalesce(F.col("value").rlike(r"^\s*\{") & whole, F.lit(False))
     parsed = F.from_json("value", POST_SCHEMA, {"mode": "PERMISSIVE"})
     out = raw.select("account", F.col("value").alias("raw"), ok.alias("ok"), parsed.alias("p"))
 

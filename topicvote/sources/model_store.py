@@ -159,17 +159,6 @@ class ModelStore:
         return {(r["writer"], int(r["batch_id"])): int(r["version"]) for r in rows
                 if r["batch_id"] is not None}
 
-    def is_committed(self, version: int) -> bool:
-        return self._exists(self.version_path(version))
-
-    def find_batch(self, writer: str, batch_id: int) -> int | None:
-        """The version a writer committed for a micro-batch, if any."""
-        if not self._has_versions():
-            return None
-        row = (self.read().where((F.col("writer") == writer) & (F.col("batch_id") == batch_id))
-               .agg(F.max("version")).first())
-        return int(row[0]) if row and row[0] is not None else None
-
     # -- writing --
     def save(self, model: DataFrame, version: int, batch_id: int | None = None,
              batch_key: str | None = None, n_rows: int | None = None,
@@ -192,4 +181,9 @@ class ModelStore:
         _, dst = self._fs_path(final)
         if not fs.rename(src, dst):
             raise FileExistsError(f"model version {version} was committed concurrently")
+        # Renaming onto a folder that another writer has just committed moves ours into it.
+        nested = self.spark._jvm.org.apache.hadoop.fs.Path(dst, src.getName())
+        if fs.exists(nested):
+            fs.delete(nested, True)
+            raise FileExistsError(f"model version {version} was committed concurrently")
         return version

@@ -56,8 +56,8 @@ class Vocabulary:
 
     @property
     def payload_bytes(self) -> int:
-        # Words are short; the float vectors dominate.
-        return self.n_words * (self.dim * 4 + 48)
+        # Words are short; the vectors dominate, and the projected ones hold doubles.
+        return self.n_words * (self.dim * 8 + 48)
 
     @property
     def broadcastable(self) -> bool:
