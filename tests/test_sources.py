@@ -46,7 +46,7 @@ def test_delimited_round_trip(spark):
 @pytest.fixture
 def small_partitions(spark):
     """Split shuffle partitions at a few kilobytes, as a cluster does at hundreds of megabytes."""
-    conf = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4096", "spark.sql.shuffle.partitions": "8"}
+    conf = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32768", "spark.sql.shuffle.partitions": "8"}
     before = {k: spark.conf.get(k) for k in conf}
     for k, v in conf.items():
         spark.conf.set(k, v)
