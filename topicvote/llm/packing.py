@@ -105,14 +105,9 @@ def pack(pieces: DataFrame, capacity: int, order: list[str], n_pieces: int | Non
     return grouped.groupBy("packing_group").applyInArrow(packed, f"{schema}, {PLACED}")
 
 
-def sequences(placed: DataFrame, pieces: DataFrame, key: list[str], id_col: str = "doc_id") -> DataFrame:
-    """The packed sequences: ``sequence_id``, ``ids`` and the ``documents`` in them, in order.
+def with_ids(placed: DataFrame, pieces: DataFrame, key: list[str]) -> DataFrame:
+    """``placed`` with the ``ids`` of each piece; ``key`` tells pieces apart.
 
-    ``key`` tells pieces apart and joins ``placed`` to ``pieces``, which holds
-    their ``ids``.  A sequence has at most ``capacity`` tokens, so its rows are few.
+    Sorted by ``offset``, the ids of one ``sequence_id`` are a training sequence.
     """
-    parts = placed.select(*key, "sequence_id", "offset").join(pieces.select(*key, id_col, "ids"), key)
-    held = F.sort_array(F.collect_list(F.struct("offset", "ids", F.col(id_col).alias("id"))))
-    return (parts.groupBy("sequence_id").agg(held.alias("parts"))
-            .select("sequence_id", F.expr("aggregate(parts.ids, X'', (a, b) -> concat(a, b))").alias("ids"),
-                    F.col("parts.id").alias("documents")))
+    return placed.join(pieces.select(*key, "ids"), key)

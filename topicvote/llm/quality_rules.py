@@ -21,6 +21,8 @@ STATISTICS = "struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:lon
 
 #: Rows estimated together in one task, and the fewest rows of a group of its own.
 BLOCK_ROWS, GROUP_ROWS = 10_000, 200
+#: Groups whose estimates (about 600 bytes each) are sent to every task.
+BROADCAST_GROUPS = 20_000
 #: Share of a block's rows in its tightest subset.
 SUBSET = 0.75
 #: Spread that each transformed statistic has at least: log of words, characters
@@ -125,18 +127,25 @@ def judge(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("l
     fewer than ``GROUP_ROWS`` documents is judged with the others of its
     language, then with all others; where even these are too few, the base rules
     decide alone.  An empty table gives an empty result.
+
+    With ``keep_text`` the statistics are computed twice, once for the estimates
+    and once for the result, so that no text is copied or moved.
     """
     import numpy as np
 
     kept = [c for c in docs.columns if keep_text or c != text_col]
     n, stats = F.col("quality.n_words"), F.col("quality")
     base_failed = (n < FEWEST_WORDS) | (100 * stats.n_repeat_words > MOST_REPEATED * n)
-    measured = keep(docs.select(*kept, statistics(text_col).alias("quality"))
-                    .withColumn("quality", stats.withField("base_failed", base_failed)), "text-statistics")
+    measured = (docs.select(*kept, statistics(text_col).alias("quality"))
+                .withColumn("quality", stats.withField("base_failed", base_failed)))
+    if keep_text:
+        narrow = keep(measured.select(*groups, "quality"), "text-statistics")
+    else:
+        narrow = measured = keep(measured, "text-statistics")
 
     point = F.array(F.log1p(n), stats.word_chars / n, F.sqrt(stats.n_symbols / stats.word_chars),
                     F.log1p(stats.n_dup_lines), F.sqrt(stats.n_repeat_words / n))
-    passed = measured.where(~F.col("quality.base_failed")).select(
+    passed = narrow.where(~F.col("quality.base_failed")).select(
         *(F.col(g).cast("string").alias(f"g{i}") for i, g in enumerate(groups)), point.alias("point"))
 
     # A group key is the longest run of grouping columns that has enough rows.
@@ -174,14 +183,16 @@ def judge(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("l
 
     fits = keep(blocks.groupBy("key").agg(mean.alias("estimate"))
                 .select("key", "estimate", inverted("estimate").alias("inverse")), "text-estimates")
-    by_group = keys.join(fits, "key").select("group", F.struct("estimate", "inverse").alias("fit"))
+    by_group = keys.join(fits, "key").select(F.col("group").alias("text_group"),
+                                             F.struct("estimate", "inverse").alias("text_fit"))
+    if keys.count() <= BROADCAST_GROUPS:
+        by_group = F.broadcast(by_group)
 
     group = F.to_json(F.array(*(F.col(g).cast("string") for g in groups)))
     away = [point[i] - F.col("text_fit.estimate")[i] for i in range(width)]
     distance = sum((F.col("text_fit.inverse")[width * i + j] * away[i] * away[j]
                     for i in range(width) for j in range(width)), F.lit(0.0))
-    judged = measured.join(by_group.select(F.col("group").alias("text_group"), F.col("fit").alias("text_fit")),
-                           F.col("text_group") == group, "left")
+    judged = measured.join(by_group, F.col("text_group") == group, "left")
     distance = F.when(~stats.base_failed, distance)
     return judged.select(*kept, stats.withField("distance", distance).withField(
         "kept", ~stats.base_failed & (F.coalesce(distance, F.lit(0.0)) <= FARTHEST)).alias("quality"))

@@ -92,7 +92,10 @@ def scan(docs: DataFrame, owner: Column, repository: Column, text_col: str = "te
     nothing = F.array().cast("array<struct<start:int,kind:int,end:int,owners:bigint,repositories:bigint,live:boolean>>")
     named = F.transform(F.coalesce("secrets", nothing), lambda s: s.withField(
         "kind", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1)))
-    return found.join(judged, "secret_row", "left").select(*columns, named.alias("secrets"))
+    # Only documents with candidates are moved to meet their spans.
+    some = found.where(F.size("secret_spans") > 0).join(judged, "secret_row", "left")
+    none = found.where(F.size("secret_spans") == 0).withColumn("secrets", nothing)
+    return some.select(*columns, named.alias("secrets")).unionByName(none.select(*columns, named.alias("secrets")))
 
 
 def redact(text: Column | str, secrets: Column | str, mark: str = "[secret]") -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicvote.llm.tables import keep
@@ -252,10 +252,15 @@ def groups(docs: DataFrame, shingle: int, radius: int, id_col: str = "doc_id", t
 def one_of_each_group(docs: DataFrame, shingle: int, radius: int, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that with the smallest id, of repeated rows any one."""
-    hashed = keep(docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"),
-                              fingerprints(text_col, shingle).alias("value"),
-                              F.monotonically_increasing_id().alias("row")), "simhash-documents")
-    narrow = hashed.select("id", "value", "row")
+    hashed = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"),
+                         fingerprints(text_col, shingle).alias("value"))
+    narrow = keep(hashed.select("id", "value"), "simhash")
     chosen = (narrow.join(_classes(narrow, radius), "value").groupBy("root")
-              .agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")).select("first.row"))
-    return hashed.join(chosen, "row", "left_semi").select("document.*")
+              .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "value")).alias("first"))
+              .select(F.coalesce("first.id", F.lit(0)).alias("id"), "first.no_id", "first.value"))
+    # Texts are hashed again rather than copied; rows that agree in id and fingerprint are repeats.
+    keys = ["id", "no_id", "value"]
+    found = (hashed.withColumn("no_id", F.col("id").isNull()).withColumn("id", F.coalesce("id", F.lit(0)))
+             .join(chosen, keys, "left_semi"))
+    return (found.withColumn("repeat", F.row_number().over(Window.partitionBy(*keys).orderBy("value")))
+            .where("repeat = 1").select("document.*"))
