@@ -52,11 +52,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of full training sequences, with the documents that each one holds."""
+    """The pieces of packed training sequences: their place there, document and token ids."""
     tables.prepare(spark)
     pieces = jobs.token_pieces(docs.select("doc_id", "text"))
     placed = packing.pack(pieces.select("row", "doc_id", "piece", "length"), jobs.SEQUENCE_TOKENS, ["row", "piece"])
-    return packing.sequences(placed, pieces, ["row", "piece"])
+    return packing.with_ids(placed, pieces, ["row", "piece"]).select(
+        "sequence_id", "offset", "doc_id", "piece", "length", "ids")
 
 
 STAGES = [
