@@ -25,7 +25,7 @@ from functools import lru_cache
 
 #: Words, and parts of words, kept per worker process (about 200 bytes each).
 #: Emptying a full cache costs time and never changes a result.
-CACHE_WORDS = 450_000
+CACHE_WORDS = 200_000
 
 #: Letters and symbols that normalisation treats one by one.  The apostrophe
 #: (contractions such as 's), < and | (special tokens) are left out.
