@@ -29,6 +29,7 @@ from topicvote.functions.labels import REASON_OK, label_id, label_reason
 from topicvote.operators.features import grouped_features, project_vocabulary, with_features
 from topicvote.operators.scoring import PairModel, classify, evaluate
 from topicvote.operators.training import SGDSettings, train_pairwise
+from topicvote.plans.file_jobs import read_batch_files
 from topicvote.sources.model_store import ModelStore
 from topicvote.sources.vectors import Vocabulary
 
@@ -49,6 +50,31 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
             .option("maxFilesPerTrigger", files_per_batch).load(folder))
 
 
+def watch_folders(spark: SparkSession, labelled: str, unlabelled: str, control: str,
+                  files_per_batch: int = 1) -> DataFrame:
+    """The app's three folders of arriving files as one stream, told apart by ``role``.
+
+    Labelled and unlabelled batches are delimited files named
+    ``<batch_key>.<ext>``; control files hold one signal per line.  A micro-batch
+    takes at most ``files_per_batch`` new files from each folder.
+    """
+    options = {"stream": True, "maxFilesPerTrigger": files_per_batch}
+    signals = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(control)
+    return (read_batch_files(spark, labelled, "labelled", **options)
+            .select(F.lit("labelled").alias("role"), "batch_key", "text", "label", "account")
+            .unionByName(read_batch_files(spark, unlabelled, "unlabelled", **options)
+                         .select(F.lit("unlabelled").alias("role"), "batch_key", "text", "account"),
+                         allowMissingColumns=True)
+            .unionByName(signals.select(F.lit("control").alias("role"), "value",
+                                        F.xxhash64("_metadata.file_path", "value").alias("signal_id")),
+                         allowMissingColumns=True))
+
+
+def with_record_ids(batch: DataFrame) -> DataFrame:
+    """Rows read from delimited files carry no id; give them one within their micro-batch."""
+    return batch if "record_id" in batch.columns else batch.withColumn("record_id", F.monotonically_increasing_id())
+
+
 def is_save_signal(value) -> F.Column:
     """True when the line, split on runs of whitespace, has the piece 'save' (case-sensitive)."""
     v = F.col(value) if isinstance(value, str) else value
@@ -250,19 +276,20 @@ def run_until_done(stream: DataFrame, handler, checkpoint: str, name: str | None
 
 def online_handler(ctx: OnlineContext, writer: str, predictions_dir: str, report_dir: str,
                    status_dir: str, export_dir: str, quarantine_dir: str | None = None):
-    """The whole app on one stream: each micro-batch is one file of one role.
+    """The whole app on one stream: each micro-batch is at most one file of each role.
 
-    A labelled file is scored with the current model, then trained on (a new
-    version); an unlabelled file is classified and written; a control file's
-    save lines export the current model.  Rows carry ``role``.
+    An unlabelled file is classified and written; a control file's save lines
+    export the current model; a labelled file is scored with the current model,
+    then trained on (a new version).  Rows carry ``role``; ``watch_folders``
+    makes such a stream of three folders.
     """
     classify_batch = classification_handler(ctx, predictions_dir)
     control_batch = control_handler(ctx, status_dir, export_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = ctx.with_labels(batch).persist()
+        batch = labelled = ctx.with_labels(with_record_ids(batch)).persist()
         try:
-            # One small aggregate gives the file's role, its label counts and its key.
+            # One small aggregate gives the files' roles, the label counts and the batch key.
             ok = F.col("reason") == REASON_OK
             head = labelled.agg(F.collect_set("role").alias("roles"),
                                 F.count(F.when(ok & (F.col("role") == "labelled"), 1)).alias("ok"),
