@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,9 @@ from pyspark.sql import types as T
 from topicvote.functions.text import clean_text
 from topicvote.sources.vectors import Vocabulary
 
+#: Largest projected vocabulary, in bytes, that every Python worker holds whole.
+WORKER_LIMIT_BYTES = 64 * 1024 * 1024
+
 
 def token_occurrences(records: DataFrame, id_col: str = "record_id",
                       text_col: str = "text") -> DataFrame:
@@ -103,8 +107,7 @@ def grouped_features(records: DataFrame, vocab: Vocabulary, keys: list[str],
 def mean_embedding(records: DataFrame, vocab: Vocabulary, id_col: str = "record_id",
                    text_col: str = "text") -> DataFrame:
     """One row per record: id, features, n_known."""
-    return with_features(records.select(id_col, text_col), vocab, id_col, text_col) \
-        .select(id_col, "features", "n_known")
+    return grouped_features(records, vocab, [], id_col, text_col)
 
 
 def project_vocabulary(vocab: Vocabulary, weights: np.ndarray) -> Vocabulary:
@@ -133,11 +136,50 @@ def project_vocabulary(vocab: Vocabulary, weights: np.ndarray) -> Vocabulary:
     return Vocabulary(table, int(w.shape[0]), vocab.n_words, vocab.limit_bytes)
 
 
+def means_in_place(records: DataFrame, vocab: Vocabulary, text_col: str = "text",
+                   out_col: str = "features") -> DataFrame:
+    """The records with ``out_col`` and ``n_known``, computed where they lie: one scan, no shuffle.
+
+    Every worker gets the whole vocabulary, so this is for those within
+    ``WORKER_LIMIT_BYTES``.  The text is cleaned in the JVM; a worker looks up
+    all tokens of an Arrow batch at once.
+    """
+    table = vocab.table.where("word <> ''").toArrow()
+    vectors = table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    shared = records.sparkSession.sparkContext.broadcast(
+        (table.column("word").combine_chunks(), vectors.astype(np.float64).reshape(-1, vocab.dim)))
+
+    @F.arrow_udf("struct<mean:array<double>,n_known:int>")
+    def looked_up(tokens):
+        words, vectors = shared.value
+        n, dim = len(tokens), vectors.shape[1]
+        lengths = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False)
+        at = pc.index_in(tokens.flatten(), value_set=words)
+        known = at.is_valid().to_numpy(zero_copy_only=False)
+        n_known = np.bincount(np.repeat(np.arange(n), lengths)[known], minlength=n)
+        some, means = n_known > 0, np.zeros((n, dim))
+        if some.any():
+            starts = np.cumsum(n_known[some]) - n_known[some]
+            sums = np.add.reduceat(vectors[at.drop_null().to_numpy()], starts, axis=0)
+            means[some] = sums / n_known[some, None]
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * dim), pa.array(means.ravel()))
+        return pa.StructArray.from_arrays([lists, pa.array(n_known.astype(np.int32))], ["mean", "n_known"])
+
+    found = records.withColumn("_found", looked_up(clean_text(text_col)))
+    return (found.withColumn(out_col, F.col("_found.mean")).withColumn("n_known", F.col("_found.n_known"))
+            .drop("_found"))
+
+
 def with_margins(records: DataFrame, vocab: Vocabulary, weights: np.ndarray,
-                 id_col: str = "record_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "record_id", text_col: str = "text",
+                 worker_limit_bytes: int = WORKER_LIMIT_BYTES) -> DataFrame:
     """The records with ``margins`` (one per weight row) and ``n_known``.
 
-    Records without a known token get zero margins.
+    Records without a known token get zero margins.  A projected vocabulary
+    over ``worker_limit_bytes`` is joined to the tokens instead of being sent
+    to the workers.
     """
     projected = project_vocabulary(vocab, weights)
+    if projected.payload_bytes <= worker_limit_bytes:
+        return means_in_place(records, projected, text_col, out_col="margins")
     return with_features(records, projected, id_col, text_col, out_col="margins")
