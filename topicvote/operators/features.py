@@ -165,11 +165,27 @@ def means_in_place(records: DataFrame, vocab: Vocabulary, text_col: str = "text"
         lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * dim), pa.array(means.ravel()))
         return pa.StructArray.from_arrays([lists, pa.array(n_known.astype(np.int32))], ["mean", "n_known"])
 
-    found = records.withColumn("_found", looked_up(clean_text(text_col)))
+    # Marked nondeterministic so that a filter on the result cannot move below it and run it twice.
+    found = records.withColumn("_found", looked_up.asNondeterministic()(clean_text(text_col)))
     return (found.withColumn(out_col, F.col("_found.mean")).withColumn("n_known", F.col("_found.n_known"))
             .drop("_found"))
 
 
+def small_features(records: DataFrame, vocab: Vocabulary, keys: list[str], id_col: str = "record_id",
+                   text_col: str = "text", out_col: str = "features",
+                   worker_limit_bytes: int = WORKER_LIMIT_BYTES) -> DataFrame:
+    """One row per record with id, ``keys``, ``out_col`` and ``n_known``: the cheapest plan that fits.
+
+    A vocabulary within ``worker_limit_bytes`` is looked up where the records
+    lie; a larger one is joined to their tokens (then ids must be unique).
+    """
+    if vocab.payload_bytes > worker_limit_bytes:
+        return grouped_features(records, vocab, keys, id_col, text_col, out_col)
+    # The text gets its own name: a key may be the text column too.
+    rows = records.select(id_col, *keys, F.col(text_col).alias("_text"))
+    return means_in_place(rows, vocab, "_text", out_col).select(id_col, *keys, out_col, "n_known")
+
+
 def with_margins(records: DataFrame, vocab: Vocabulary, weights: np.ndarray,
                  id_col: str = "record_id", text_col: str = "text",
                  worker_limit_bytes: int = WORKER_LIMIT_BYTES) -> DataFrame:

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from topicvote.functions.text import strip_bytes_prefix
 from topicvote.operators import metrics
 from topicvote.operators.scoring import score
+from topicvote.plans.feed_jobs import write_author_timelines
+from topicvote.plans.file_jobs import read_timelines
 from topicvote.plans.inputs import Inputs
+from topicvote.session import work_dir
 from topicvote.sources import tables as tb
 
 
@@ -74,6 +77,14 @@ def author_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(scored_timelines(inp, inp.table(tb.TIMELINE_POSTS)), inp.names)
 
 
+def profile_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every collected account's posts as timeline files, then profile the accounts from these."""
+    inp = Inputs(spark, data_dir)
+    target = out_dir or work_dir(spark, "author_timelines")
+    write_author_timelines(spark, data_dir, target)
+    return profile(scored_timelines(inp, read_timelines(spark, target)), inp.names)
+
+
 def account_topic_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed account: how many of its posts the saved model gives the account's own topic.
 

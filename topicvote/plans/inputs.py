@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicvote.functions.labels import label_id
-from topicvote.operators.features import (grouped_features, project_vocabulary, with_features,
+from topicvote.operators.features import (project_vocabulary, small_features, with_features,
                                           with_margins)
 from topicvote.operators.scoring import PairModel
 from topicvote.session import prepare
@@ -76,4 +76,4 @@ class Inputs:
         if keys is None:
             return with_margins(records, vocab, model.weights, id_col, text_col)
         projected = project_vocabulary(vocab, model.weights)
-        return grouped_features(records, projected, list(keys), id_col, text_col, out_col="margins")
+        return small_features(records, projected, list(keys), id_col, text_col, out_col="margins")

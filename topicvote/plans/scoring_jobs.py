@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from topicvote.operators import metrics
 from topicvote.operators.multiscore import accuracy_under_models
+from topicvote.operators.ranking import rank_within
 from topicvote.operators.scoring import PairModel, classify, evaluate, score
 from topicvote.plans.inputs import Inputs
 from topicvote.sources import tables as tb
@@ -150,6 +151,52 @@ def compare_model_versions(spark: SparkSession, data_dir: str, version_a: int =
     return out.withColumn("same", F.col("predicted_a") == F.col("predicted_b"))
 
 
+def _smallest_lead(model: PairModel, c: int) -> F.Column:
+    """How clearly class ``c`` beats the others: its smallest margin over any of them."""
+    leads = [F.col("margins")[p] if a == c else -F.col("margins")[p]
+             for p, (a, b) in enumerate(model.pairs) if c in (a, b)]
+    return F.array_min(F.array(*leads))
+
+
+def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled records that the vote gets wrong, ranked within their true class, surest errors first.
+
+    ``margin`` is the winner's smallest lead over the other classes (the largest
+    such lead among tied winners).
+    """
+    inp = Inputs(spark, data_dir)
+    model = inp.model()
+    wrong = _evaluated(inp, model=model, keys=None).where(F.col("correct") == 0)
+    leads = F.array(*[_smallest_lead(model, c) for c in range(model.n_classes)])
+    errors = wrong.select("record_id", "batch_key", "actual", "predicted", "votes", "text", "winners",
+                          leads.alias("leads"))
+    errors = errors.withColumn("margin", F.array_max(F.transform("winners", lambda c: F.get("leads", c))))
+    ranked = rank_within(errors.drop("winners", "leads"), "actual", [F.desc("margin"), F.asc("record_id")])
+    return ranked.select("record_id", "batch_key", "actual", F.col("rank").cast("int").alias("rank"),
+                         "margin", "predicted", "votes", "text")
+
+
+def pair_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair model judged alone on the valid records of its own two classes."""
+    inp = Inputs(spark, data_dir)
+    model = inp.model()
+    scored = inp.with_margins(inp.labelled_valid(), model, keys=["label_id"])
+    positive = F.array(*[F.count_if(F.col("margins")[p] > 0) for p in range(len(model.pairs))])
+    per_class = scored.groupBy("label_id").agg(F.count(F.lit(1)).alias("n"), positive.alias("positive"))
+    pairs = spark.range(1).select(F.inline(_pair_rows(model)))
+    met = pairs.join(per_class, F.col("label_id").isin(F.col("class_a"), F.col("class_b")), "left")
+    is_a, is_b = F.col("label_id") == F.col("class_a"), F.col("label_id") == F.col("class_b")
+    said_a = F.get("positive", F.col("p"))
+
+    def total(condition, value):
+        return F.sum(F.when(condition, value).otherwise(0)).cast("long")
+
+    counts = met.groupBy("class_a", "class_b").agg(
+        total(is_a, F.col("n")).alias("n_a"), total(is_b, F.col("n")).alias("n_b"),
+        total(is_a, said_a).alias("hit_a"), total(is_b, F.col("n") - said_a).alias("hit_b"))
+    return counts.withColumn("accuracy", F.try_divide(F.col("hit_a") + F.col("hit_b"), F.col("n_a") + F.col("n_b")))
+
+
 # --- per batch and per class -------------------------------------------------
 
 def accuracy_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:

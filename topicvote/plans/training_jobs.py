@@ -15,16 +15,24 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicvote.functions.labels import label_id
 from topicvote.operators import metrics
-from topicvote.operators.features import grouped_features
+from topicvote.operators.features import small_features
 from topicvote.operators.multiscore import accuracy_under_models
 from topicvote.operators.scoring import PairModel, evaluate, margins
 from topicvote.operators.training import SGDSettings, TrainResult, train_pairwise
 from topicvote.plans.batch_jobs import SPLIT_SEED, TRAIN_FRACTION, split_keys
+from topicvote.plans.feed_jobs import build_labelled_batches
+from topicvote.plans.file_jobs import read_batch_folders
 from topicvote.plans.inputs import Inputs
+from topicvote.plans.model_jobs import train_embeddings
 from topicvote.session import work_dir
 from topicvote.sources import tables as tb
+from topicvote.sources.model_store import ModelStore
+from topicvote.sources.vectors import Vocabulary, load_word_vectors
 
+#: The whole span that retraining takes its labelled posts from.
+RETRAIN_BEGIN, RETRAIN_END = "2025-03-02 00:00:00", "2025-03-29 23:59:59"
 #: The batch ``train_pairwise`` updates on by default.
 DEFAULT_BATCH = "20250302_00"
 
@@ -32,15 +40,16 @@ DEFAULT_BATCH = "20250302_00"
 class LabelledFeatures:
     """Valid labelled records with features, materialised once and partitioned by batch."""
 
-    def __init__(self, inp: Inputs, vector_set: str = "lower", lowercase: bool = False):
+    def __init__(self, inp: Inputs, records: DataFrame | None = None, vocab: Vocabulary | None = None):
         self.inp = inp
         spark = inp.spark
-        feats = grouped_features(inp.labelled_valid(), inp.vocab(vector_set, lowercase),
-                                 ["batch_key", "label_id"])
+        vocab = vocab or inp.vocab()
+        feats = small_features(inp.labelled_valid() if records is None else records, vocab,
+                               ["batch_key", "label_id"])
         self.path = work_dir(spark, "labelled_features")
         feats.hint("rebalance", "batch_key").write.partitionBy("batch_key").parquet(self.path)
         self.table = spark.read.parquet(self.path)
-        self.dim = inp.vocab(vector_set, lowercase).dim
+        self.dim = vocab.dim
         rows = self.table.groupBy("batch_key").agg(F.count(F.lit(1)).alias("n")).collect()
         self.counts = {r["batch_key"]: int(r["n"]) for r in rows}
 
@@ -85,8 +94,8 @@ def train_pairwise_batch(spark: SparkSession, data_dir: str, batch_key: str = DE
     """One update of all pair models on one batch, from the saved (warm-start) weights."""
     inp = Inputs(spark, data_dir)
     start = inp.model()
-    rows = grouped_features(inp.labelled_valid().where(F.col("batch_key") == batch_key), inp.vocab(),
-                            ["label_id"])
+    rows = small_features(inp.labelled_valid().where(F.col("batch_key") == batch_key), inp.vocab(),
+                          ["label_id"])
     res = train_pairwise(rows.select("label_id", "features"), start.weights, start.pairs)
     data = [(a, b, [float(v) for v in w], int(n), int(s))
             for (a, b), w, n, s in zip(start.pairs, res.weights, res.n_rows, res.steps)]
@@ -199,3 +208,57 @@ def training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = lf.batch(keys[0]).withColumn("margins", margins(F.col("features"), model))
     return metrics.accuracy(evaluate(rows, model))
 
+
+def retrain_from_feed(spark: SparkSession, data_dir: str, begin: str = RETRAIN_BEGIN, end: str = RETRAIN_END,
+                      out_dir: str | None = None, store_dir: str | None = None) -> DataFrame:
+    """Retrain from the collected feed and compare with the saved model on the newest batch.
+
+    Writes the feed's labelled posts as batch files below ``out_dir``, trains on
+    these files from zero weights in time order, and saves the result as the next
+    complete version of the store at ``store_dir``.
+    """
+    inp = Inputs(spark, data_dir)
+    target = out_dir or work_dir(spark, "retrain")
+    build_labelled_batches(spark, data_dir, target, begin, end)
+    files = read_batch_folders(spark, f"{target}/batches", "labelled", keep_line_breaks=True)
+    records = files.select("*", F.monotonically_increasing_id().alias("record_id"),
+                           label_id("label", inp.n_classes).alias("label_id")).where("label_id IS NOT NULL")
+    lf = LabelledFeatures(inp, records)
+    keys = sorted(lf.counts)
+    zero = _zero_model(inp, lf.dim)
+    results = train_in_order(lf, keys[:-1], zero.weights, zero.pairs)
+    retrained = zero.with_weights(results[-1].weights if results else zero.weights)
+    store = ModelStore(spark, store_dir or work_dir(spark, "model_store"),
+                       base=inp.table(tb.PAIR_WEIGHTS), n_classes=inp.n_classes)
+    store.save(retrained.to_frame(spark), store.next_version(), batch_key=keys[-2] if results else None)
+    acc = _accuracy_rows(lf, lf.batch(keys[-1]), [retrained, inp.model()]) if keys else {}
+    data = [(name, keys[-1], *acc[i], _acc(*acc[i])) for i, name in enumerate(("retrained", "saved")) if i in acc]
+    return spark.createDataFrame(data, "model string, batch_key string, n bigint, n_correct bigint, accuracy double")
+
+
+def train_from_text_alone(spark: SparkSession, data_dir: str, vectors_dir: str | None = None,
+                          store_dir: str | None = None) -> DataFrame:
+    """Learn word vectors from the feed, train all pair models on them and test on the newest batch.
+
+    Needs no ready-made vectors.  The learned ones are written in the layout of
+    ``word_vectors`` to ``vectors_dir``, the final weights as a complete version
+    to the store at ``store_dir``.
+    """
+    inp = Inputs(spark, data_dir)
+    target = vectors_dir or work_dir(spark, "learned_vectors")
+    (train_embeddings(spark, data_dir).select("word", F.lit("learned").alias("vector_set"), "vector")
+     .write.parquet(target))
+    vocab = Vocabulary.of(load_word_vectors(spark.read.parquet(target), "learned"))
+    keys = all_keys(inp)
+    lf = LabelledFeatures(inp, vocab=vocab)
+    zero = _zero_model(inp, lf.dim)
+    results = train_in_order(lf, keys[:-1], zero.weights, zero.pairs)
+    model = zero.with_weights(results[-1].weights if results else zero.weights)
+    store = ModelStore(spark, store_dir or work_dir(spark, "model_store"), n_classes=inp.n_classes)
+    store.save(model.to_frame(spark), store.next_version(), batch_key=keys[-2] if results else None)
+    tested = lf.batch(keys[-1]).withColumn("margins", margins(F.col("features"), model))
+    counts = evaluate(tested, model).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("n_known") == 0).alias("n_zero"),
+        F.coalesce(F.sum("correct"), F.lit(0)).cast("long").alias("n_correct"))
+    return counts.select(F.lit(keys[-1]).alias("batch_key"), "*",
+                         F.try_divide(F.col("n_correct"), F.col("n")).alias("accuracy"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Largest vocabulary, in bytes of vector payload, that lookups broadcast.
@@ -36,6 +36,34 @@ def load_word_vectors(word_vectors: DataFrame, vector_set: str = "lower",
     return rows.select("word", "vector", F.size("vector").alias("dim"))
 
 
+def read_vector_text(spark: SparkSession, path: str) -> DataFrame:
+    """Word vectors from text files, one per vector set: vector_set, word, vector.
+
+    The first line of a file holds its number of entries and their width (two
+    or more); each other line a word and its numbers, all separated by single
+    spaces.  Raises ``ValueError`` if a file doesn't hold what its first line says.
+    """
+    parts = F.split("value", " ")
+    name = F.regexp_replace("_metadata.file_name", r"\.[^.]*$", "")
+    lines = spark.read.text(path).select(name.alias("vector_set"), parts.alias("parts"),
+                                         (F.size(parts) == 2).alias("is_head"))
+    entry = ~F.col("is_head")
+    width = F.size("parts") - 1
+    head = F.max(F.when(F.col("is_head"), F.col("parts")))
+    files = lines.groupBy("vector_set").agg(
+        F.count_if("is_head").alias("heads"), F.get(head, F.lit(0)).try_cast("long").alias("stated"),
+        F.get(head, F.lit(1)).try_cast("int").alias("width"), F.count_if(entry).alias("entries"),
+        F.min(F.when(entry, width)).alias("narrowest"), F.max(F.when(entry, width)).alias("widest"))
+    right = ((F.col("heads") == 1) & (F.col("stated") == F.col("entries"))
+             & F.coalesce((F.col("narrowest") == F.col("width")) & (F.col("widest") == F.col("width")),
+                          F.col("entries") == 0))
+    wrong = files.where(~F.coalesce(right, F.lit(False))).first()
+    if wrong is not None:
+        raise ValueError(f"word vectors that differ from their file's first line: {wrong.asDict()}")
+    return lines.where(entry).select("vector_set", F.get("parts", F.lit(0)).alias("word"),
+                                     F.slice("parts", 2, width).cast("array<float>").alias("vector"))
+
+
 @dataclass
 class Vocabulary:
     """A word-vector lookup table with its measured width and size.
