@@ -29,7 +29,8 @@ from topicvote.functions.labels import REASON_OK, label_id, label_reason
 from topicvote.operators.features import grouped_features, project_vocabulary, with_features
 from topicvote.operators.scoring import PairModel, classify, evaluate
 from topicvote.operators.training import SGDSettings, train_pairwise
-from topicvote.plans.file_jobs import read_batch_files
+from topicvote.plans.file_jobs import KEY_FROM_FILE
+from topicvote.sources.delimited import read_delimited
 from topicvote.sources.model_store import ModelStore
 from topicvote.sources.vectors import Vocabulary
 
@@ -39,6 +40,9 @@ CONTROL_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+#: The folders that the online app watches.
+ROLES = ("labelled", "test", "unlabelled", "control")
+
 SUCCESS = "successfully saved"
 FAILURE = "unsuccessful signal processing"
 
@@ -50,24 +54,24 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
             .option("maxFilesPerTrigger", files_per_batch).load(folder))
 
 
-def watch_folders(spark: SparkSession, labelled: str, unlabelled: str, control: str,
-                  files_per_batch: int = 1) -> DataFrame:
-    """The app's three folders of arriving files as one stream, told apart by ``role``.
+def watch_folders(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+    """The app's folders of arriving files as one stream, oldest file first whatever its folder.
 
-    Labelled and unlabelled batches are delimited files named
-    ``<batch_key>.<ext>``; control files hold one signal per line.  A micro-batch
-    takes at most ``files_per_batch`` new files from each folder.
+    ``root`` holds the folders ``labelled`` (to learn from), ``test`` (only scored),
+    ``unlabelled`` (to classify) and ``control``; a row's ``role`` is its folder.
+    Batches are delimited files named ``<batch_key>.<ext>``; control files hold
+    one signal per line, and blank lines there count as none.
     """
-    options = {"stream": True, "maxFilesPerTrigger": files_per_batch}
-    signals = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(control)
-    return (read_batch_files(spark, labelled, "labelled", **options)
-            .select(F.lit("labelled").alias("role"), "batch_key", "text", "label", "account")
-            .unionByName(read_batch_files(spark, unlabelled, "unlabelled", **options)
-                         .select(F.lit("unlabelled").alias("role"), "batch_key", "text", "account"),
-                         allowMissingColumns=True)
-            .unionByName(signals.select(F.lit("control").alias("role"), "value",
-                                        F.xxhash64("_metadata.file_path", "value").alias("signal_id")),
-                         allowMissingColumns=True))
+    files = read_delimited(spark, f"{root}/{{{','.join(ROLES)}}}", "labelled", stream=True,
+                           maxFilesPerTrigger=files_per_batch)
+    path = F.col("_metadata.file_path")
+    role = F.element_at(F.split(path, "/"), -2)
+    # Unlabelled files have two fields, text and account; a signal is a line's only field.
+    return files.select(
+        role.alias("role"), F.regexp_extract("_metadata.file_name", KEY_FROM_FILE, 1).alias("batch_key"),
+        "text", F.when(role.isin("labelled", "test"), F.col("label")).alias("label"),
+        F.when(role == "unlabelled", F.col("label")).otherwise(F.col("account")).alias("account"),
+        F.when(role == "control", F.col("text")).alias("value"), F.xxhash64(path, "text").alias("signal_id"))
 
 
 def with_record_ids(batch: DataFrame) -> DataFrame:
@@ -213,7 +217,7 @@ def classification_handler(ctx: OnlineContext, out_dir: str):
         model = ctx.current_model()
         out = classify(ctx.with_margins(batch, model), model)
         (out.select("record_id", F.lit(batch_id).cast("int").alias("batch_id"), "batch_key",
-                    "predicted", "text", F.lit(model.version).cast("long").alias("model_version"))
+                    "predicted", "text", "account", F.lit(model.version).cast("long").alias("model_version"))
          .write.mode("overwrite").parquet(f"{out_dir}/batch_{batch_id}"))
 
     return handle
@@ -275,14 +279,17 @@ def run_until_done(stream: DataFrame, handler, checkpoint: str, name: str | None
 
 
 def online_handler(ctx: OnlineContext, writer: str, predictions_dir: str, report_dir: str,
-                   status_dir: str, export_dir: str, quarantine_dir: str | None = None):
+                   status_dir: str, export_dir: str, quarantine_dir: str | None = None,
+                   test_dir: str | None = None):
     """The whole app on one stream: each micro-batch is at most one file of each role.
 
     An unlabelled file is classified and written; a control file's save lines
     export the current model; a labelled file is scored with the current model,
-    then trained on (a new version).  Rows carry ``role``; ``watch_folders``
-    makes such a stream of three folders.
+    then trained on (a new version).  A test file is only scored: its records and
+    accuracy go below ``test_dir``.  Rows carry ``role``; ``watch_folders`` makes
+    such a stream of the app's folders.
     """
+    test_batch = None if test_dir is None else evaluation_handler(ctx, f"{test_dir}/records", f"{test_dir}/accuracy")
     classify_batch = classification_handler(ctx, predictions_dir)
     control_batch = control_handler(ctx, status_dir, export_dir)
 
@@ -299,6 +306,8 @@ def online_handler(ctx: OnlineContext, writer: str, predictions_dir: str, report
             roles = set(head["roles"])
             if "unlabelled" in roles:
                 classify_batch(batch.where(F.col("role") == "unlabelled"), batch_id)
+            if "test" in roles and test_batch is not None:
+                test_batch(batch.where(F.col("role") == "test"), batch_id)
             if "control" in roles:
                 control_batch(batch.where(F.col("role") == "control"), batch_id)
             if "labelled" not in roles or ctx.committed_version(writer, batch_id) is not None:
