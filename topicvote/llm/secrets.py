@@ -23,7 +23,7 @@ BASE = (
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-#: Kinds that count only where they are live-looking and overlap no base match.
+#: Kinds that count only where they are live-looking and no base match covers them whole.
 FURTHER = (
     ("private", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]{40,}", 0, 40),
     ("signed", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 32),
@@ -63,7 +63,8 @@ def scan(docs: DataFrame, owner: Column, repository: Column, text_col: str = "te
     ``secrets`` lists spans by start and kind: ``start`` and ``end`` (exclusive,
     in code points), ``kind``, ``owners`` and ``repositories`` that share the
     secret, and whether it is ``live``.  All base matches stay in the list;
-    further kinds only if live and clear of base matches.  A null text has none.
+    further kinds only if live and not wholly inside a base match, which may end
+    at a key's first characters.  A null text has none.
     A null owner or repository counts as one of its own kind.
     """
     columns = [c for c in docs.columns if c != "secrets" and (keep_text or c != text_col)]
@@ -71,7 +72,7 @@ def scan(docs: DataFrame, owner: Column, repository: Column, text_col: str = "te
     base = F.concat(*(matches(text, *kind) for kind in BASE))
     further = F.concat(*(matches(text, *kind) for kind in FURTHER))
     spans = F.concat(F.col("base"), F.filter("further", lambda f: ~F.exists(
-        "base", lambda b: (b["start"] < f["end"]) & (f["start"] < b["end"]))))
+        "base", lambda b: (b["start"] <= f["start"]) & (f["end"] <= b["end"]))))
     found = keep(docs.select(*columns, F.xxhash64(owner).alias("secret_owner"),
                              F.xxhash64(repository).alias("secret_repository"), base.alias("base"),
                              further.alias("further"))
