@@ -3,7 +3,7 @@
 A text is the multiset of its paragraphs, cut further at sentence ends and
 after ``PIECE`` characters so that a small edit touches few pieces.  Each piece
 is hashed to a vector of 64 odd numbers from -15 to 15, and a text's
-fingerprint is their sum, modulo 2^16.  So the order of paragraphs does not
+fingerprint is their exact sum, in 64 bits.  So the order of paragraphs does not
 matter, and a piece is inserted or deleted by adding or subtracting its vector.
 Sums with many common pieces point the same way, which measures likeness.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PIECE, LANES, MODULUS = 60, 64, 1 << 16
+PIECE, LANES = 60, 64
 #: Bucket bounds that are searched one after the other.
 BOUNDS = 256
 
@@ -31,7 +31,7 @@ def fingerprint(text: Column | str) -> Column:
     def lane(values: Column, shift: Column) -> Column:
         total = F.aggregate(values, F.lit(0).cast("long"), lambda s, h: s + F.call_function("shiftright", h, shift)
                             .bitwiseAND(F.lit(15)))
-        return F.pmod(2 * total - 15 * F.size(values), F.lit(MODULUS))
+        return 2 * total - 15 * F.size(values).cast("long")
 
     shifts = F.array(*(F.lit(4 * j) for j in range(16)))
     return F.flatten(F.transform(hashes, lambda values: F.transform(shifts, lambda shift: lane(values, shift))))
@@ -39,16 +39,13 @@ def fingerprint(text: Column | str) -> Column:
 
 def combine(left: Column, right: Column, sign: int = 1) -> Column:
     """The fingerprint after inserting (``sign`` 1) or deleting (-1) the paragraphs behind ``right``."""
-    return F.zip_with(left, right, lambda a, b: F.pmod(a + sign * b, F.lit(MODULUS)))
+    return F.zip_with(left, right, lambda a, b: a + sign * b)
 
 
 def likeness(left: Column, right: Column) -> Column:
     """From 0 (nothing in common) to 1 (equal): twice the common part over the sum of both."""
-    def centered(v: Column) -> Column:
-        return (F.when(v >= MODULUS // 2, v - MODULUS).otherwise(v)).cast("double")
-
     def dot(a: Column, b: Column) -> Column:
-        return F.aggregate(F.zip_with(a, b, lambda x, y: centered(x) * centered(y)), F.lit(0.0), lambda s, v: s + v)
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, v: s + v)
 
     both = dot(left, left) + dot(right, right)
     return F.when(both == 0, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(
@@ -56,8 +53,8 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def as_text(vector: Column) -> Column:
-    """A fingerprint as 256 hexadecimal digits."""
-    return F.lower(F.array_join(F.transform(vector, lambda v: F.lpad(F.hex(v), 4, "0")), ""))
+    """A fingerprint as 1,024 hexadecimal digits, 16 (two's complement) for each number."""
+    return F.lower(F.array_join(F.transform(vector, lambda v: F.lpad(F.hex(v), 16, "0")), ""))
 
 
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, Window]:
