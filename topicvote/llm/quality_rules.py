@@ -2,8 +2,8 @@
 
 Documents of one language and source are alike in length, word length, symbols
 and repetition.  A minimum-covariance-determinant estimate finds the centre and
-spread of the tightest three quarters of each group, so bad documents cannot
-hide by widening it.  A document is rejected if its Mahalanobis distance from
+spread of the tightest half of each group, so bad documents cannot hide by
+widening it as long as they are fewer than half.  A document is rejected if its Mahalanobis distance from
 its group's centre is too large, or if it fails a base rule.
 """
 
@@ -23,8 +23,9 @@ STATISTICS = "struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:lon
 BLOCK_ROWS, GROUP_ROWS = 10_000, 200
 #: Groups whose estimates (about 600 bytes each) are sent to every task.
 BROADCAST_GROUPS = 20_000
-#: Share of a block's rows in its tightest subset.
-SUBSET = 0.75
+#: Squared distance up to which rows join the final estimate: 97.5 % of chi-squared
+#: with five degrees of freedom, and by how much leaving out the rest narrows it.
+WITHIN, NARROWED = 12.83, 1.055
 #: Spread that each transformed statistic has at least: log of words, characters
 #: per word, root of symbols per character, log of repeated lines, root of the
 #: share of repeated words.  Most documents have no symbols at all, and one
@@ -83,12 +84,15 @@ def tightest(rows, seed: int = 11, starts: int = 12):
     From several random starts and one at the medians, rows are re-chosen by
     their distance until the determinant stops falling; the covariance is then
     scaled so that half of all rows lie within the median chi-squared distance.
+    The subset has just over half of the rows, the fewest that outliers cannot
+    make up.  So few rows vary less than all good ones, so the result is
+    estimated anew from every row that is near by the first estimate.
     """
     import numpy as np
 
     n, width = rows.shape
     least = np.diag(np.square(LEAST_SPREAD))
-    size = max(width + 1, int(np.ceil(SUBSET * n)))
+    size = min(n, (n + width + 1) // 2)
     rng = np.random.default_rng(seed)
 
     def estimate(subset):
@@ -114,7 +118,9 @@ def tightest(rows, seed: int = 11, starts: int = 12):
     begun.sort(key=lambda e: np.linalg.det(e[1]))
     center, cov = min((improve(*e, 50) for e in begun[:3]), key=lambda e: np.linalg.det(e[1]))
     median_chi2 = width * (1 - 2 / (9 * width)) ** 3
-    return center, cov * max(1.0, float(np.median(distances(center, cov))) / median_chi2)
+    cov = cov * max(1.0, float(np.median(distances(center, cov))) / median_chi2)
+    center, cov = estimate(rows[distances(center, cov) <= WITHIN])
+    return center, cov * NARROWED
 
 
 def judge(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("lang", "source"),
