@@ -19,7 +19,7 @@ FEWEST_WORDS, MOST_REPEATED = 50, 50
 SYMBOLS = "#*$%&|<>"
 STATISTICS = "struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long>"
 
-#: Rows estimated together in one task, and the fewest rows of a group of its own.
+#: Rows estimated together in one task, and the fewest rows of a group with an estimate of its own.
 BLOCK_ROWS, GROUP_ROWS = 10_000, 200
 #: Groups whose estimates (about 600 bytes each) are sent to every task.
 BROADCAST_GROUPS = 20_000
@@ -130,9 +130,9 @@ def judge(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("l
     ``quality`` holds the statistics, ``base_failed``, ``distance`` (squared,
     null for documents that fail a base rule) and ``kept``.  Rows are kept apart
     even if they repeat, and every column of ``groups`` may be null.  A group of
-    fewer than ``GROUP_ROWS`` documents is judged with the others of its
-    language, then with all others; where even these are too few, the base rules
-    decide alone.  An empty table gives an empty result.
+    fewer than ``GROUP_ROWS`` documents is judged by the estimate of its whole
+    language, and by that of the whole table, however small, if these are too
+    few as well.  An empty table gives an empty result.
 
     With ``keep_text`` the statistics are computed twice, once for the estimates
     and once for the result, so that no text is copied or moved.
@@ -160,12 +160,15 @@ def judge(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("l
     names = [f"l{i}" for i in range(len(levels))]
     sizes = passed.select(*(c.alias(a) for c, a in zip(levels, names))).groupBy(*names).count()
     chosen = sizes.withColumn("key", F.when(F.col("count") >= GROUP_ROWS, F.col(names[0])))
-    for name in names[1:]:
-        left = F.sum(F.when(F.col("key").isNull(), F.col("count"))).over(Window.partitionBy(name))
-        chosen = chosen.withColumn("key", F.coalesce("key", F.when(left >= GROUP_ROWS, F.col(name))))
-    keys = keep(chosen.where(F.col("key").isNotNull()).select(F.col(names[0]).alias("group"), "key", "count"),
-                "text-groups")
-    totals = keys.groupBy("key").agg(F.sum("count").alias("rows"))
+    for name in names[1:-1]:
+        rows = F.sum("count").over(Window.partitionBy(name))
+        chosen = chosen.withColumn("key", F.coalesce("key", F.when(rows >= GROUP_ROWS, F.col(name))))
+    keys = keep(chosen.select(F.col(names[0]).alias("group"), F.coalesce("key", names[-1]).alias("key"), "count",
+                              F.array(*names).alias("levels")), "text-groups")
+    # All rows of a language or of the table take part in its estimate, if one is needed.
+    members = (keys.select("group", "count", F.explode("levels").alias("key"))
+               .join(keys.select("key").distinct(), "key"))
+    totals = members.groupBy("key").agg(F.sum("count").alias("rows"))
 
     def estimated(table):
         import pyarrow as pa
@@ -174,7 +177,7 @@ def judge(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("l
         return pa.table({"key": [table.column("key")[0].as_py()], "estimate": [[*center, *cov.ravel()]]})
 
     width = len(LEAST_SPREAD)
-    blocks = (passed.select(levels[0].alias("group"), "point").join(keys.join(totals, "key"), "group")
+    blocks = (passed.select(levels[0].alias("group"), "point").join(members.join(totals, "key"), "group")
               .select("key", "point", F.pmod(F.xxhash64("point", F.rand(5)), F.ceil(F.col("rows") / BLOCK_ROWS))
                       .alias("block"))
               .groupBy("key", "block").applyInArrow(estimated, "key string, estimate array<double>"))
