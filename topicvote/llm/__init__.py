@@ -1,6 +1,6 @@
 """Operators that prepare document collections for training language models.
 
-Every operator takes a DataFrame of documents, names the columns it reads
+Every operator takes a DataFrame of documents or vectors, names the columns it reads
 (``id_col``, ``text_col``) and ignores or passes through the others.  Nothing
 else in the library imports this package.
 
@@ -14,5 +14,8 @@ else in the library imports this package.
 * ``quality_rules``      -- word statistics and robust multivariate outliers
 * ``quality_classifier`` -- random-indexing vectors and a small neural network
 * ``toxicity``           -- votes of the nearest labelled examples
+* ``inner_products``     -- exact search for the largest inner products
+* ``whitening``          -- principal components scaled to variance one
+* ``collocations``       -- phrases whose words belong together
 * ``jobs``               -- the operators applied to a folder of tables
 """

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicvote.llm import (bpe, multiset_hash, packing, quality_classifier, quality_rules, secrets, simhash, tables,
-                           token_counts, token_files, toxicity)
+from topicvote.llm import (bpe, collocations, inner_products, multiset_hash, packing, quality_classifier, quality_rules,
+                           secrets, simhash, tables, token_counts, token_files, toxicity, whitening)
 from topicvote.llm.labelled import held_out
 
 #: Tokens of a training sequence, and of a document that is over the limit.
@@ -22,6 +22,8 @@ SEQUENCE_TOKENS, LIMIT_TOKENS = 2048, 4096
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
 #: Words of a shingle, and differing bits of linked fingerprints.
 SHINGLE_WORDS, RADIUS_BITS = 4, 4
+#: Nearest vectors of a query, one in how many vectors is one, and whitened components.
+NEAREST, QUERY_EVERY, COMPONENTS = 5, 50, 32
 
 
 def _tokenizer(folder: str | None, name: str) -> str:
@@ -131,3 +133,32 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         listed(F.filter("secrets", lambda s: s["live"])).alias("live_spans"))
+
+
+def _whole_vectors(spark: SparkSession, data_dir: str, scale: int, shift: int) -> DataFrame:
+    """``vec_id`` and ``vector``: each component times ``scale``, rounded down, plus ``shift``.
+
+    Vectors with null or non-finite components become null.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(scale * x.cast("double")) + shift)
+    return tables.read(spark, data_dir, "embeddings").select("vec_id", F.when(finite, whole).alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For one in fifty vectors, the five others with the largest inner product."""
+    vectors = _whole_vectors(spark, data_dir, 256, 0)
+    return inner_products.largest_products(vectors, F.col("vec_id") % QUERY_EVERY == 0, NEAREST)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's whitened components, one row for each."""
+    found = whitening.whiten(_whole_vectors(spark, data_dir, 64, 1_000_000), COMPONENTS)
+    rows = found.select("*", F.posexplode("whitened").alias("at", "value"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+                       F.get("explained", "at").alias("explained"), "identity_error")
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language, with their counts."""
+    return collocations.collocations(tables.read(spark, data_dir, "documents"))
