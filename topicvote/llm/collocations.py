@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from topicvote.llm.tables import keep
 
@@ -53,70 +55,110 @@ def _bit(table, slots):
     return (table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype("u1") & 1).astype(bool)
 
 
-def count_phrases(lang: str, words: list[bytes], known=None, counted=None):
-    """Rows of ``COUNTS``, as columns, for the phrases of one language's tokens.
+def _distinct(keys):
+    """Where each distinct key is found, and how often."""
+    import numpy as np
+
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return order[starts], np.diff(starts, append=len(keys))
+
+
+class Windows:
+    """All phrases of one language's ``tokens``, length by length."""
+
+    def __init__(self, lang: str, words: list[bytes]):
+        import numpy as np
+        import xxhash
+
+        numbers = _Numbers({b".": 0})
+        self.ids = np.fromiter(map(numbers.__getitem__, words), "i8", len(words))
+        self.spelled = list(numbers)
+        seed = xxhash.xxh32_intdigest(lang)
+        self._hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.spelled), "u8", len(self.spelled))[self.ids]
+
+    def __iter__(self):
+        """For each length: which windows lie within a piece, and the bit of each window."""
+        import numpy as np
+
+        inside, hashed = self.ids > 0, self._hashes
+        for length in range(1, LONGEST + 1):
+            if length > 1:
+                inside = inside[:-1] & (self.ids[length - 1:] > 0)
+                hashed = ((hashed[:-1] ^ hashed[:-1] >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+                          + self._hashes[length - 1:])
+            yield length, inside, (hashed ^ hashed >> np.uint64(32)) & np.uint64(BITS - 1)
+
+    def count(self, at, length: int):
+        """The distinct phrases of ``length`` words that start at ``at``: where first, text and count."""
+        import numpy as np
+
+        key, most = self.ids[at], len(self.spelled)
+        for more in range(1, length):
+            if most * len(self.spelled) >= 1 << 63:      # number the phrases so far, then go on
+                key, most = np.unique(key, return_inverse=True)[1], len(key)
+            key, most = key * len(self.spelled) + self.ids[at + more], most * len(self.spelled)
+        first, n = _distinct(key)
+        first = at[first]
+        columns = [map(self.spelled.__getitem__, self.ids[first + i].tolist()) for i in range(length)]
+        return first, [b" ".join(p).decode("utf-8") for p in zip(*columns)], n
+
+
+def count_bits(windows: Windows):
+    """How many phrases have each bit, by length."""
+    for _, inside, slots in windows:
+        slots = slots[inside].astype("i8")
+        first, n = _distinct(slots)
+        yield {"slot": slots[first], "n": n}
+
 
-    ``known`` and ``counted`` are bit tables.  Without ``known`` every phrase
-    counts; with it, only phrases whose shorter parts are known.  Those that
-    ``counted`` admitted in the same way are left out.
+def count_phrases(lang: str, windows: Windows, known, counted=None):
+    """Rows of ``COUNTS`` for the phrases whose shorter parts are in the bit table ``known``.
+
+    Phrases that ``counted`` admitted in the same way are left out.  Without it
+    there is also a row of no words that counts all.
     """
     import numpy as np
-    import xxhash
-
-    numbers = _Numbers({b".": 0})
-    ids = np.fromiter(map(numbers.__getitem__, words), "i8", len(words))
-    spelled = list(numbers)
-    own = np.fromiter((xxhash.xxh64_intdigest(w, xxhash.xxh32_intdigest(lang)) for w in spelled), "u8", len(spelled))[ids]
-    inside, hashed, group = ids > 0, own, ids
-    parts = {id(t): np.ones(len(ids), bool) for t in (known, counted) if t is not None}
-    for length in range(1, LONGEST + 1):
-        if length > 1:
-            # Windows one word longer: valid if they stay within a piece.
-            inside = inside[:-1] & (ids[length - 1:] > 0)
-            hashed = (hashed[:-1] ^ hashed[:-1] >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + own[length - 1:]
-        slots = (hashed ^ hashed >> np.uint64(32)) % np.uint64(BITS)
-        wanted = inside.copy()
-        if known is not None:
-            wanted &= parts[id(known)]
+
+    if counted is None:
+        yield _rows(lang, 0, [""], [np.count_nonzero(windows.ids)], [0], [True])
+    parts = before = None
+    for length, inside, slots in windows:
+        wanted = inside if parts is None else parts
         if counted is not None:
-            wanted &= ~parts[id(counted)]
+            wanted = wanted & ~before if parts is not None else np.zeros(len(inside), bool)
         at = np.flatnonzero(wanted)
         if len(at):
-            # Exact numbers for phrases: pairs of the number of all but the last word, and of the last.
-            key = ids[at]
-            for more in range(1, length):
-                key = np.unique(key, return_inverse=True)[1] * len(spelled) + ids[at + more]
-            _, first, n = np.unique(key, return_index=True, return_counts=True)
-            first = at[first]
-            is_known = np.zeros(len(first), bool) if known is None else _bit(known, slots[first])
-            columns = [ids[first + i].tolist() for i in range(length)]
-            phrases = [b" ".join(map(spelled.__getitem__, p)).decode("utf-8") for p in zip(*columns)]
-            yield length, phrases, n, slots[first].astype("i8"), is_known
-        for table in (known, counted):
-            if table is not None:
-                frequent = _bit(table, slots)
-                # The next phrase needs both the one that starts with it and the one that ends it.
-                parts[id(table)] = inside[:-1] & inside[1:] & frequent[:-1] & frequent[1:]
-
-
-def phrase_counts(docs: DataFrame, known=None, counted=None) -> DataFrame:
-    """``COUNTS`` over all ``docs`` (columns ``lang`` and ``text``): one pass, summed within tasks first."""
-    tables = docs.sparkSession.sparkContext.broadcast((known, counted))
+            first, phrases, n = windows.count(at, length)
+            yield _rows(lang, length, phrases, n, slots[first].astype("i8"), _bit(known, slots[first]))
+        # A longer phrase needs both the one that starts it and the one that ends it.
+        both = inside[:-1] & inside[1:]
+        frequent = _bit(known, slots)
+        parts = both & frequent[:-1] & frequent[1:]
+        if counted is not None:
+            frequent = _bit(counted, slots)
+            before = both & frequent[:-1] & frequent[1:]
+
+
+def _rows(lang, length, phrases, n, slots, known):
+    return {"lang": [lang] * len(n), "words": [length] * len(n), "phrase": phrases, "n": n, "slot": slots, "known": known}
+
 
-    def counted_rows(batches):
+def _count(docs: DataFrame, schema: str, rows) -> DataFrame:
+    """What ``rows`` makes of the windows of each language, for all ``docs``."""
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
+    def counted(batches):
         import pyarrow as pa
 
-        waiting: dict[str, list[bytes]] = {}
+        waiting, size = {}, 0
 
         def done():
             for lang, words in waiting.items():
-                for length, phrases, n, slots, is_known in count_phrases(lang, words, *tables.value):
-                    yield pa.RecordBatch.from_pydict({
-                        "lang": pa.array([lang] * len(n)), "words": pa.array([length] * len(n), pa.int32()),
-                        "phrase": phrases, "n": n, "slot": slots, "known": is_known})
+                for columns in rows(lang, Windows(lang, words)):
+                    yield pa.RecordBatch.from_pydict(columns, types)
             waiting.clear()
 
-        size = 0
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 found = tokens(text)
@@ -127,8 +169,22 @@ def phrase_counts(docs: DataFrame, known=None, counted=None) -> DataFrame:
                     size = 0
         yield from done()
 
-    return docs.mapInArrow(counted_rows, COUNTS).groupBy("lang", "words", "phrase").agg(
+    return docs.select("lang", "text").mapInArrow(counted, schema)
+
+
+def propose(docs: DataFrame, fewest: int):
+    """The bit table of all phrases of a sample that have ``fewest`` occurrences there."""
+    counts = _count(docs, "slot long, n long", lambda lang, windows: count_bits(windows))
+    return _bit_table(counts.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest))
+
+
+def phrase_counts(docs: DataFrame, fewest: int, known, counted=None) -> DataFrame:
+    """``COUNTS`` of the phrases found ``fewest`` times in all ``docs``: one pass, summed within tasks first."""
+    tables = docs.sparkSession.sparkContext.broadcast((known, counted))
+    counts = _count(docs, COUNTS, lambda lang, windows: count_phrases(lang, windows, *tables.value))
+    totals = counts.groupBy("lang", "words", "phrase").agg(
         F.sum("n").alias("n"), F.first("slot").alias("slot"), F.first("known").alias("known"))
+    return keep(totals.where((F.col("n") >= fewest) | (F.col("words") == 0)), "phrase-counts")
 
 
 def _bit_table(phrases: DataFrame, before=None):
@@ -152,22 +208,19 @@ def frequent_phrases(docs: DataFrame, fewest: int, sample: Column) -> tuple[Data
     ``docs`` has ``lang`` and ``text``; ``sample`` picks about one in ``SAMPLE``
     documents.
     """
-    expected = fewest / SAMPLE
-    likely = max(2, round(expected - 2 * expected ** 0.5))    # few frequent phrases are rarer in the sample
-    known = _bit_table(phrase_counts(docs.where(sample)).where(F.col("n") >= likely))
-    counts = keep(phrase_counts(docs, known), "phrase-counts")
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("total"))
-    found = [counts.where(F.col("n") >= fewest)]
+    known = propose(docs.where(sample), max(2, fewest // SAMPLE // 2))
+    found = [phrase_counts(docs, fewest, known)]
     while True:
         missed = found[-1].where(~F.col("known") & (F.col("words") < LONGEST))
         if missed.isEmpty():
             break
         known, counted = _bit_table(missed, known), known
-        found.append(keep(phrase_counts(docs, known, counted).where(F.col("n") >= fewest), "phrase-counts"))
+        found.append(phrase_counts(docs, fewest, known, counted))
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
-    return every.select("lang", "words", "phrase", "n"), totals
+    totals = every.where("words = 0").select("lang", F.col("n").alias("total"))
+    return every.where("words > 0").select("lang", "words", "phrase", "n"), totals
 
 
 def _part(first: Column, count: Column) -> Column:
