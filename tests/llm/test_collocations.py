@@ -50,11 +50,11 @@ def docs():
     return rows
 
 
-@pytest.mark.parametrize("sample,words", [(4, 1 << 21), (300, 2000)])
-def test_collocations_equal_a_plain_count(spark, docs, monkeypatch, sample, words):
+@pytest.mark.parametrize("sample,size", [(4, 8 << 20), (300, 5000)])
+def test_collocations_equal_a_plain_count(spark, docs, monkeypatch, sample, size):
     """A tiny sample misses most phrases, so that further passes must find them."""
     monkeypatch.setattr(collocations, "SAMPLE", sample)
-    monkeypatch.setattr(collocations, "COUNTED_WORDS", words)
+    monkeypatch.setattr(collocations, "COUNTED_BYTES", size)
     frame = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, lang string, phrase string")
     for most in (2000, 7):
         found = collocations.collocations(frame.repartition(4), 30, most=most)
@@ -63,7 +63,7 @@ def test_collocations_equal_a_plain_count(spark, docs, monkeypatch, sample, word
 
 def test_full_table_of_bits_changes_nothing(spark, docs, monkeypatch):
     full = np.full(collocations.BITS // 8, 255, "u1")
-    monkeypatch.setattr(collocations, "_bit_table", lambda phrases, before=None: full)
+    monkeypatch.setattr(collocations, "_bit_table", lambda phrases: full)
     frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
     assert sorted(map(tuple, collocations.collocations(frame, 30).collect())) == _expected(docs, 30, 2000)
 

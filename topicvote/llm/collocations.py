@@ -4,10 +4,10 @@ A phrase can only be frequent if the phrases one word shorter inside it are.
 Toivonen's way needs few passes to use that.  Phrases that look frequent in a
 sample of the documents are proposed.  One pass over all documents then counts
 these and their negative border: phrases not proposed although both shorter
-phrases inside them are.  If a phrase of the border turns out frequent, the
-sample missed something, and further passes count what now follows, until
-nothing does.  So the sample decides how many passes there are, never the
-result.
+phrases inside them are.  If phrases of the border turn out frequent, the sample
+missed something.  Any frequent phrase not counted yet contains one of those,
+so a further pass counts all phrases that do, and nothing is missing.  The
+sample decides how much that pass has to do, never the result.
 
 Proposals reach the tasks as a bit table of fixed size.  Two phrases that share
 a bit only cause a needless count, however full the table gets.
@@ -25,28 +25,19 @@ from topicvote.llm.tables import keep
 #: Words of the longest phrase.
 LONGEST = 4
 #: One in so many documents is in the sample.
-SAMPLE = 4
-#: Bits of the table of known phrases (16 MB), and words that a task counts together.
-BITS, COUNTED_WORDS = 1 << 27, 1 << 21
-COUNTS = "lang string, words int, phrase string, n long, slot long, known boolean"
+SAMPLE = 8
+#: Bits of the table of known phrases (16 MB), and text that a task counts together.
+BITS, COUNTED_BYTES = 1 << 27, 8 << 20
 
 #: A-Z to lower case, tabs to spaces, and characters that end a piece to line breaks.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _CHARACTERS = bytes.maketrans(bytes(range(65, 91)) + b"\t" + _ENDS, bytes(range(97, 123)) + b" " + b"\n" * len(_ENDS))
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """The words of a whole text in lower case, with ``b"."`` (no word can be one) after each piece."""
+def pieces(text: str | None) -> bytes:
+    """A whole text in lower case, with ``b" . "`` (no word can be a point) after each piece."""
     raw = text.encode("utf-8", "replace").translate(_CHARACTERS) if text else b""
-    return [*raw.replace(b"\n", b" . ").split(), b"."]
-
-
-class _Numbers(dict):
-    """Words numbered as they come."""
-
-    def __missing__(self, word):
-        self[word] = len(self)
-        return self[word]
+    return raw.replace(b"\n", b" . ") + b" . "
 
 
 def _bit(table, slots):
@@ -65,83 +56,86 @@ def _distinct(keys):
 
 
 class Windows:
-    """All phrases of one language's ``tokens``, length by length."""
+    """All phrases in the joined ``pieces`` of one language's texts, length by length."""
 
-    def __init__(self, lang: str, words: list[bytes]):
+    def __init__(self, lang: str, joined: bytes):
         import numpy as np
+        import pyarrow as pa
         import xxhash
 
-        numbers = _Numbers({b".": 0})
-        self.ids = np.fromiter(map(numbers.__getitem__, words), "i8", len(words))
-        self.spelled = list(numbers)
+        # Each word with the space after it; more spaces give empty ones.
+        ends = np.flatnonzero(np.frombuffer(joined, "u1") == 32) + 1
+        offsets = np.concatenate([[0], ends]).astype("i4")
+        coded = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
+        coded = coded.dictionary_encode()
+        words = [w[:-1] for w in coded.dictionary.to_pylist()]
+        ids = coded.indices.to_numpy()
+        self.ids = ids[np.array([w != b"" for w in words])[ids]].astype("i8")
+        self.words, self._end = pa.array(words, pa.binary()).cast(pa.string()), words.index(b".")
         seed = xxhash.xxh32_intdigest(lang)
-        self._hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.spelled), "u8", len(self.spelled))[self.ids]
+        self._hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in words], "u8")[self.ids]
 
     def __iter__(self):
         """For each length: which windows lie within a piece, and the bit of each window."""
         import numpy as np
 
-        inside, hashed = self.ids > 0, self._hashes
+        within, hashed = self.ids != self._end, self._hashes
+        inside = within
         for length in range(1, LONGEST + 1):
             if length > 1:
-                inside = inside[:-1] & (self.ids[length - 1:] > 0)
+                inside = inside[:-1] & within[length - 1:]
                 hashed = ((hashed[:-1] ^ hashed[:-1] >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
                           + self._hashes[length - 1:])
             yield length, inside, (hashed ^ hashed >> np.uint64(32)) & np.uint64(BITS - 1)
 
     def count(self, at, length: int):
-        """The distinct phrases of ``length`` words that start at ``at``: where first, text and count."""
+        """The distinct phrases of ``length`` words that start at ``at``, and how often each does."""
         import numpy as np
+        import pyarrow.compute as pc
 
-        key, most = self.ids[at], len(self.spelled)
-        for more in range(1, length):
-            if most * len(self.spelled) >= 1 << 63:      # number the phrases so far, then go on
+        key = most = 0
+        for more in range(length):
+            if most * len(self.words) >= 1 << 63:      # number the phrases so far, then go on
                 key, most = np.unique(key, return_inverse=True)[1], len(key)
-            key, most = key * len(self.spelled) + self.ids[at + more], most * len(self.spelled)
+            key, most = key * len(self.words) + self.ids[at + more], max(1, most) * len(self.words)
         first, n = _distinct(key)
-        first = at[first]
-        columns = [map(self.spelled.__getitem__, self.ids[first + i].tolist()) for i in range(length)]
-        return first, [b" ".join(p).decode("utf-8") for p in zip(*columns)], n
+        return pc.binary_join_element_wise(*(self.words.take(self.ids[at[first] + i]) for i in range(length)), " "), n
 
 
 def count_bits(windows: Windows):
-    """How many phrases have each bit, by length."""
-    for _, inside, slots in windows:
-        slots = slots[inside].astype("i8")
-        first, n = _distinct(slots)
-        yield {"slot": slots[first], "n": n}
+    """How many phrases have each bit, a length at a time.  The longest need no proposal."""
+    import numpy as np
+
+    for length, inside, slots in windows:
+        if length < LONGEST:
+            slots = np.sort(slots[inside].astype("i8"))
+            starts = np.flatnonzero(np.diff(slots, prepend=-1))
+            yield {"slot": slots[starts], "n": np.diff(starts, append=len(slots))}
 
 
-def count_phrases(lang: str, windows: Windows, known, counted=None):
-    """Rows of ``COUNTS`` for the phrases whose shorter parts are in the bit table ``known``.
+def count_phrases(lang: str, windows: Windows, known, missed=None):
+    """``lang``, ``phrase`` and ``n`` of the phrases whose shorter parts are in the bit table ``known``.
 
-    Phrases that ``counted`` admitted in the same way are left out.  Without it
-    there is also a row of no words that counts all.
+    An empty phrase counts all words.  With ``missed``, only the other phrases
+    count, and of these those that contain a phrase of that table.
     """
     import numpy as np
 
-    if counted is None:
-        yield _rows(lang, 0, [""], [np.count_nonzero(windows.ids)], [0], [True])
-    parts = before = None
+    if missed is None:
+        yield {"lang": [lang], "phrase": [""], "n": [np.count_nonzero(windows.ids != windows._end)]}
+    parts = holds = None
     for length, inside, slots in windows:
-        wanted = inside if parts is None else parts
-        if counted is not None:
-            wanted = wanted & ~before if parts is not None else np.zeros(len(inside), bool)
+        wanted = parts = inside if parts is None else inside & parts[:-1] & parts[1:]
+        if missed is not None:
+            found = _bit(missed, slots)
+            holds = found if holds is None else found | holds[:-1] | holds[1:]
+            wanted = inside & holds & ~parts
         at = np.flatnonzero(wanted)
         if len(at):
-            first, phrases, n = windows.count(at, length)
-            yield _rows(lang, length, phrases, n, slots[first].astype("i8"), _bit(known, slots[first]))
+            phrases, n = windows.count(at, length)
+            yield {"lang": [lang] * len(n), "phrase": phrases, "n": n}
         # A longer phrase needs both the one that starts it and the one that ends it.
-        both = inside[:-1] & inside[1:]
-        frequent = _bit(known, slots)
-        parts = both & frequent[:-1] & frequent[1:]
-        if counted is not None:
-            frequent = _bit(counted, slots)
-            before = both & frequent[:-1] & frequent[1:]
-
-
-def _rows(lang, length, phrases, n, slots, known):
-    return {"lang": [lang] * len(n), "words": [length] * len(n), "phrase": phrases, "n": n, "slot": slots, "known": known}
+        parts = _bit(known, slots)
 
 
 def _count(docs: DataFrame, schema: str, rows) -> DataFrame:
@@ -154,17 +148,17 @@ def _count(docs: DataFrame, schema: str, rows) -> DataFrame:
         waiting, size = {}, 0
 
         def done():
-            for lang, words in waiting.items():
-                for columns in rows(lang, Windows(lang, words)):
+            for lang, texts in waiting.items():
+                for columns in rows(lang, Windows(lang, b"".join(texts))):
                     yield pa.RecordBatch.from_pydict(columns, types)
             waiting.clear()
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                found = tokens(text)
-                waiting.setdefault(lang, []).extend(found)
+                found = pieces(text)
+                waiting.setdefault(lang, []).append(found)
                 size += len(found)
-                if size >= COUNTED_WORDS:
+                if size >= COUNTED_BYTES:
                     yield from done()
                     size = 0
         yield from done()
@@ -178,20 +172,43 @@ def propose(docs: DataFrame, fewest: int):
     return _bit_table(counts.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest))
 
 
-def phrase_counts(docs: DataFrame, fewest: int, known, counted=None) -> DataFrame:
-    """``COUNTS`` of the phrases found ``fewest`` times in all ``docs``: one pass, summed within tasks first."""
-    tables = docs.sparkSession.sparkContext.broadcast((known, counted))
-    counts = _count(docs, COUNTS, lambda lang, windows: count_phrases(lang, windows, *tables.value))
-    totals = counts.groupBy("lang", "words", "phrase").agg(
-        F.sum("n").alias("n"), F.first("slot").alias("slot"), F.first("known").alias("known"))
-    return keep(totals.where((F.col("n") >= fewest) | (F.col("words") == 0)), "phrase-counts")
+def phrase_counts(docs: DataFrame, fewest: int, known, missed=None) -> DataFrame:
+    """Phrases found ``fewest`` times in all ``docs``: one pass, summed within tasks first.
 
+    Each has its number of ``words``, its ``slot`` in a bit table and whether it
+    is ``known`` there.
+    """
+    tables = docs.sparkSession.sparkContext.broadcast((known, missed))
+    schema = "lang string, phrase string, n long"
+    totals = (_count(docs, schema, lambda lang, windows: count_phrases(lang, windows, *tables.value))
+              .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= fewest) | (F.col("phrase") == "")))
 
-def _bit_table(phrases: DataFrame, before=None):
-    """The bits of the phrases' slots, and those of ``before``; its size is fixed."""
+    def described(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            langs, phrases = (np.array(batch.column(c).to_pylist(), object) for c in ("lang", "phrase"))
+            words = np.array([p.count(" ") + 1 if p else 0 for p in phrases], "i4")
+            slots = np.zeros(len(phrases), "u8")
+            for lang in set(langs):
+                own = np.flatnonzero(langs == lang)
+                # Every phrase is a piece, so it starts after the words and ends of those before it.
+                starts = np.cumsum(words[own] + 1) - words[own] - 1
+                for length, _, found in Windows(lang, "".join(f"{p} . " for p in phrases[own]).encode()):
+                    some = words[own] == length
+                    slots[own[some]] = found[starts[some]]
+            yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in ("lang", "phrase", "n")}, "words": words,
+                                              "slot": slots.astype("i8"), "known": _bit(tables.value[0], slots)})
+
+    return keep(totals.mapInArrow(described, f"{schema}, words int, slot long, known boolean"), "phrase-counts")
+
+
+def _bit_table(phrases: DataFrame):
+    """A table with the bits of the phrases' slots; its size is fixed."""
     import numpy as np
 
-    table = np.zeros(BITS // 8, "u1") if before is None else before.copy()
+    table = np.zeros(BITS // 8, "u1")
     place = F.col("slot") + 1
     pieces = phrases.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toLocalIterator()
@@ -208,17 +225,11 @@ def frequent_phrases(docs: DataFrame, fewest: int, sample: Column) -> tuple[Data
     ``docs`` has ``lang`` and ``text``; ``sample`` picks about one in ``SAMPLE``
     documents.
     """
-    known = propose(docs.where(sample), max(2, fewest // SAMPLE // 2))
-    found = [phrase_counts(docs, fewest, known)]
-    while True:
-        missed = found[-1].where(~F.col("known") & (F.col("words") < LONGEST))
-        if missed.isEmpty():
-            break
-        known, counted = _bit_table(missed, known), known
-        found.append(phrase_counts(docs, fewest, known, counted))
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
+    known = propose(docs.where(sample), max(2, fewest // (2 * SAMPLE)))
+    every = phrase_counts(docs, fewest, known)
+    missed = every.where(~F.col("known") & F.col("words").between(1, LONGEST - 1))
+    if not missed.isEmpty():
+        every = every.unionByName(phrase_counts(docs, fewest, known, _bit_table(missed)))
     totals = every.where("words = 0").select("lang", F.col("n").alias("total"))
     return every.where("words > 0").select("lang", "words", "phrase", "n"), totals
 
