@@ -101,7 +101,8 @@ def _judged(scores: DataFrame, threshold: float) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of every text, and whether the quality rules keep it."""
-    judged = quality_rules.judge(tables.read(spark, data_dir, "documents"), keep_text=False)
+    docs = tables.read(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    judged = quality_rules.judge(docs, keep_text=False)
     return judged.select("doc_id", "quality.*")
 
 
@@ -118,7 +119,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every text.  A source is an owner, and a document a repository."""
-    docs = tables.read(spark, data_dir, "documents")
+    docs = tables.read(spark, data_dir, "documents").select("doc_id", "text", "source")
     found = secrets.scan(docs, F.col("source"), F.col("doc_id"), keep_text=False)
     base = [kind for kind, *_ in secrets.BASE]
 

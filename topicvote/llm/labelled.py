@@ -21,22 +21,6 @@ def sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFra
     return docs.join(F.broadcast(chosen), "doc_id")  # two numbers per row, and at most ``rows`` of them
 
 
-def sample_of_groups(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """Like ``sample``, but ``doc_id``, ``label`` and ``group`` of documents in which small groups are not lost.
-
-    Each ``group`` of ``docs`` gets about half of an equal share of the rows or
-    more, or all it has, and at least half of what its size would give it.
-    """
-    found = (_usable(labels, label).join(docs.select("doc_id", "group"), "doc_id")
-             .groupBy("doc_id").agg(F.max("label").alias("label"), F.min("group").alias("group")))
-    sizes = found.groupBy("group").agg(F.count("*").alias("size"))
-    total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("rows"), F.count("*").alias("groups")).first()
-    # The smaller a group, the earlier its rows come.
-    weight = F.least(F.lit(total["rows"]), F.col("size") * total["groups"])
-    place = (F.xxhash64("doc_id") / float(1 << 64) + 0.5) * weight
-    return found.join(F.broadcast(sizes), "group").orderBy(place, "doc_id").limit(rows).select("doc_id", "label", "group")
-
-
 def _usable(labels: DataFrame, label: str) -> DataFrame:
     """The largest label of each document outside the held-out share."""
     return (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))

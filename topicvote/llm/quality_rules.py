@@ -132,14 +132,14 @@ def judge(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("l
     even if they repeat, and every column of ``groups`` may be null.  A group of
     fewer than ``GROUP_ROWS`` documents is judged by the estimate of its whole
     language, and by that of the whole table, however small, if these are too
-    few as well.  An empty table gives an empty result.
+    few as well.  A column ``quality`` is replaced.  An empty table gives an empty result.
 
     With ``keep_text`` the statistics are computed twice, once for the estimates
     and once for the result, so that no text is copied or moved.
     """
     import numpy as np
 
-    kept = [c for c in docs.columns if keep_text or c != text_col]
+    kept = [c for c in docs.columns if c != "quality" and (keep_text or c != text_col)]
     n, stats = F.col("quality.n_words"), F.col("quality")
     base_failed = (n < FEWEST_WORDS) | (100 * stats.n_repeat_words > MOST_REPEATED * n)
     measured = (docs.select(*kept, statistics(text_col).alias("quality"))

@@ -65,17 +65,19 @@ def scan(docs: DataFrame, owner: Column, repository: Column, text_col: str = "te
     secret, and whether it is ``live``.  All base matches stay in the list;
     further kinds only if live and not wholly inside a base match, which may end
     at a key's first characters.  A null text has none.
-    A null owner or repository counts as one of its own kind.
+    A null owner or repository counts as one of its own kind.  Repeated rows are
+    kept, each with its spans.  Other columns may have any name that does not
+    begin with ``secret_``; a column ``secrets`` is replaced.
     """
     columns = [c for c in docs.columns if c != "secrets" and (keep_text or c != text_col)]
     text = F.coalesce(text_col, F.lit(""))
     base = F.concat(*(matches(text, *kind) for kind in BASE))
     further = F.concat(*(matches(text, *kind) for kind in FURTHER))
-    spans = F.concat(F.col("base"), F.filter("further", lambda f: ~F.exists(
-        "base", lambda b: (b["start"] <= f["start"]) & (f["end"] <= b["end"]))))
+    spans = F.concat(F.col("secret_base"), F.filter("secret_further", lambda f: ~F.exists(
+        "secret_base", lambda b: (b["start"] <= f["start"]) & (f["end"] <= b["end"]))))
     found = keep(docs.select(*columns, F.xxhash64(owner).alias("secret_owner"),
-                             F.xxhash64(repository).alias("secret_repository"), base.alias("base"),
-                             further.alias("further"))
+                             F.xxhash64(repository).alias("secret_repository"), base.alias("secret_base"),
+                             further.alias("secret_further"))
                  .select(*columns, "secret_owner", "secret_repository",
                          F.monotonically_increasing_id().alias("secret_row"), spans.alias("secret_spans")), "secrets")
 

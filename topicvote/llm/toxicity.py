@@ -1,7 +1,6 @@
 """Toxicity by the votes of the nearest labelled examples.
 
-Terms are the words whose presence goes with the label among the examples, of
-all languages or of one, so that small languages have terms too.
+Terms are the words whose presence goes with the label among the examples.
 Examples and documents are TF-IDF vectors over these terms, with document
 frequencies from the whole collection.  An inverted index finds each document's
 nearest examples by exact cosine: examples lie in blocks, each term knows its
@@ -15,10 +14,10 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicvote.llm.labelled import sample_of_groups
+from topicvote.llm.labelled import sample
 from topicvote.llm.tables import keep
 
 #: Labelled examples in the index, terms, and neighbours that vote.
@@ -28,6 +27,8 @@ TERM_EXAMPLES, TERM_RATIO = 5, 30.0
 #: Words that mostly occur with the label need less, as those of small languages are in few examples.
 MARKER_RATIO = 15.0
 BLOCK = 64
+#: Documents that a task scores.
+TASK_ROWS = 10_000
 VECTOR = "array<struct<term:int,n:int>>"
 SCORE = "struct<score:double,evidence:array<struct<doc_id:long,similarity:double,label:int>>>"
 
@@ -40,37 +41,29 @@ def words(text: str | None) -> list[str]:
 
 
 def select_terms(examples: DataFrame) -> list[str]:
-    """The words most strongly tied to ``label`` (0 or 1), by log-likelihood ratio of their presence.
-
-    The ratio is taken over all examples and over each ``group`` of them; the
-    strongest words of all come first, then the second strongest, and so on.
-    """
+    """The words most strongly tied to ``label`` (0 or 1), by log-likelihood ratio of their presence."""
     @F.arrow_udf("array<string>")
     def distinct(texts):
         import pyarrow as pa
 
         return pa.array([sorted(set(words(t))) for t in texts.to_pylist()], pa.list_(pa.string()))
 
-    scopes = F.explode(F.array(F.lit("all"), F.concat(F.lit("group "), "group"))).alias("scope")
-    totals = (examples.select("label", scopes).groupBy("scope")
-              .agg(F.count("*").alias("rows"), F.sum("label").alias("ones")).where("0 < ones and ones < rows"))
-    found = (examples.select("label", "group", F.explode(distinct("text")).alias("word"))
-             .groupBy("group", "word").agg(F.count("*").alias("n"), F.sum("label").alias("k"))
-             .select("word", "n", "k", scopes).groupBy("scope", "word").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-             .where(F.col("n") >= TERM_EXAMPLES).join(F.broadcast(totals), "scope"))
+    totals = examples.agg(F.count("*").alias("rows"), F.coalesce(F.sum("label"), F.lit(0)).alias("ones")).first()
+    if not 0 < totals["ones"] < totals["rows"]:
+        return []
+    found = (examples.select("label", F.explode(distinct("text")).alias("word")).groupBy("word")
+             .agg(F.count("*").alias("n"), F.sum("label").alias("k")).where(F.col("n") >= TERM_EXAMPLES))
 
     def part(observed, expected):
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
-    n, k, rows, ones = map(F.col, ("n", "k", "rows", "ones"))
+    n, k, rows, ones = F.col("n"), F.col("k"), F.lit(totals["rows"]), F.lit(totals["ones"])
     rate = ones / rows
     ratio = 2 * (part(k, n * rate) + part(n - k, n * (1 - rate))
                  + part(ones - k, (rows - n) * rate) + part(rows - n - ones + k, (rows - n) * (1 - rate)))
-    place = F.row_number().over(Window.partitionBy("scope").orderBy(F.desc("ratio"), "word"))
-    enough = F.when(2 * k >= n, MARKER_RATIO).when(F.col("scope") == "all", TERM_RATIO)
+    enough = F.when(2 * k >= n, MARKER_RATIO).otherwise(TERM_RATIO)
     return [r["word"] for r in found.withColumn("ratio", ratio).where(F.col("ratio") >= enough)
-            .withColumn("place", place).groupBy("word").agg(F.min("place").alias("place"), F.max("ratio").alias("ratio"))
-            .orderBy("place", F.desc("ratio"), "word").limit(TERMS).collect()]
+            .orderBy(F.desc("ratio"), "word").limit(TERMS).collect()]
 
 
 class ExampleIndex:
@@ -168,15 +161,16 @@ def _isotonic(votes: list[float], labels: list[int]) -> tuple[list[float], list[
 def score(docs: DataFrame, labels: DataFrame, label: str, examples: int = EXAMPLES) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``evidence`` (the nearest examples) of every document.
 
-    Reads ``doc_id``, ``text`` and, if there is one, ``lang`` of ``docs``.  A document without any of the
-    terms, such as an empty one, gets the rate of label 1 among the examples
-    without any.  If no word goes with the label, every document does.
+    Reads ``doc_id`` and ``text`` of ``docs`` only.  A document without any of the
+    terms, such as an empty one or a null text, gets the rate of label 1 among
+    the examples without any.  If no word goes with the label, every document
+    does.  Repeated rows are scored each; of an example's repeated rows one
+    counts.  A document that is itself an example finds itself among its
+    neighbours, as its text alone decides its score.  An empty table gives no rows.
     """
-    language = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
-    chosen = keep(sample_of_groups(docs.select("doc_id", language.alias("group")), labels, label, examples),
-                  "toxicity-examples")
     docs = docs.select("doc_id", "text")
-    terms = {w: i for i, w in enumerate(select_terms(docs.join(F.broadcast(chosen), "doc_id")))}
+    chosen = keep(sample(docs, labels, label, examples), "toxicity-examples")
+    terms = {w: i for i, w in enumerate(select_terms(chosen))}
 
     @F.arrow_udf(VECTOR)
     def vector(texts):
@@ -192,7 +186,9 @@ def score(docs: DataFrame, labels: DataFrame, label: str, examples: int = EXAMPL
 
     numbered = {w: i + 1 for w, i in terms.items()}.get
     vectors = keep(docs.select("doc_id", vector("text").alias("vector")), "toxicity-vectors")
-    index = docs.sparkSession.sparkContext.broadcast(_index(vectors, chosen, len(terms)))
+    n_docs = vectors.count()
+    found = _index(vectors, chosen.select("doc_id", "label").distinct(), n_docs, len(terms))
+    index = docs.sparkSession.sparkContext.broadcast(found)
 
     @F.arrow_udf(SCORE)
     def scored(rows):
@@ -203,15 +199,33 @@ def score(docs: DataFrame, labels: DataFrame, label: str, examples: int = EXAMPL
         return pa.array([{"score": s, "evidence": e} for s, e in found],
                         pa.struct([("score", pa.float64()), ("evidence", pa.list_(evidence))]))
 
-    return vectors.select("doc_id", scored("vector").alias("found")).select("doc_id", "found.*")
+    # The vectors are small, so a few files hold many documents.
+    spread = vectors.repartition(max(docs.sparkSession.sparkContext.defaultParallelism, -(-n_docs // TASK_ROWS)))
+    return spread.select("doc_id", scored("vector").alias("found")).select("doc_id", "found.*")
+
+
+def _document_frequencies(vectors: DataFrame, n_terms: int):
+    """In how many documents each term occurs, added up within each task first."""
+    import numpy as np
 
+    def counted(batches):
+        import pyarrow as pa
+
+        total = np.zeros(n_terms, "i8")
+        for batch in batches:
+            terms = batch.column("vector").flatten().field("term").to_numpy(zero_copy_only=False)
+            total += np.bincount(terms, minlength=n_terms)
+        yield pa.RecordBatch.from_pydict({"term": np.arange(n_terms, dtype="i4"), "n": total})
+
+    sums = vectors.select("vector").mapInArrow(counted, "term int, n long").groupBy("term").agg(F.sum("n"))
+    return dict(sums.collect())
 
-def _index(vectors: DataFrame, chosen: DataFrame, n_terms: int) -> ExampleIndex:
+
+def _index(vectors: DataFrame, chosen: DataFrame, n_docs: int, n_terms: int) -> ExampleIndex:
     """The index over the bounded example rows, with document frequencies over all rows."""
     import math
 
-    n_docs = vectors.count()
-    frequency = dict(vectors.select(F.explode("vector.term").alias("term")).groupBy("term").count().collect())
+    frequency = _document_frequencies(vectors, n_terms)
     idf = [math.log((1 + n_docs) / (1 + frequency.get(t, 0))) + 1 for t in range(n_terms)]
     rows = vectors.join(F.broadcast(chosen), "doc_id")
     without = rows.where(F.size("vector") == 0).agg(F.avg("label")).first()[0]
