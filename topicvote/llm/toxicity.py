@@ -26,7 +26,7 @@ EXAMPLES, TERMS, NEIGHBOURS = 20_000, 2_000, 25
 TERM_EXAMPLES, TERM_RATIO = 5, 30.0
 #: Words that mostly occur with the label need less, as those of small languages are in few examples.
 MARKER_RATIO = 15.0
-BLOCK = 64
+BLOCK = 512
 #: Documents that a task scores.
 TASK_ROWS = 10_000
 VECTOR = "array<struct<term:int,n:int>>"
@@ -116,16 +116,20 @@ class ExampleIndex:
         for term, weight in query:
             bounds += weight * self._maxima[term]
         best: list[tuple[float, int]] = []
+        bounds = np.round(bounds, 12)
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == count and bounds[block] < -best[-1][0] - 1e-12:
+            # A block that can only equal the last neighbour must hold earlier rows.
+            if bounds[block] <= 0 or len(best) == count and (-bounds[block], block * BLOCK) > best[-1]:
                 break
             found = np.zeros(BLOCK)
             for term, weight in query:
                 rows, weights, starts = self._postings[term]
                 at = slice(starts[block], starts[block + 1])
                 found[rows[at] - block * BLOCK] += weight * weights[at]
-            near = np.flatnonzero(found)
-            best = sorted(best + [(-round(float(found[r]), 12), block * BLOCK + r) for r in near.tolist()])[:count]
+            found = np.round(found, 12)
+            near = np.flatnonzero(found >= (-best[-1][0] if len(best) == count else 1e-12))
+            near = near[np.argsort(-found[near], kind="stable")[:count]]
+            best = sorted(best + list(zip((-found[near]).tolist(), (block * BLOCK + near).tolist())))[:count]
         return [(-s, r) for s, r in best]
 
     def _vote(self, vector, without: int | None = None):
