@@ -204,6 +204,25 @@ def accuracy_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.accuracy(_evaluated(Inputs(spark, data_dir)), ["batch_key"])
 
 
+def accuracy_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy by time (week or batch), account and true class, with every subtotal.
+
+    A column that a row does not split by is null.  Records are counted once per
+    batch, account and class; the subtotals add up these counts.
+    """
+    inp = Inputs(spark, data_dir)
+    rows = metrics.accuracy(_evaluated(inp, keys=["batch_key", "account", "label_id"]), ["batch_key", "account", "actual"])
+    date = F.try_to_timestamp(F.substring("batch_key", 1, 8), F.lit("yyyyMMdd")).cast("date")
+    sunday = F.date_format(F.date_sub(date, F.dayofweek(date) - 1), "yyyyMMdd")
+    rows = rows.withColumn("week", F.coalesce(F.when(F.col("batch_key").rlike(r"^\d{8}"), sunday), F.lit("")))
+    splits = [[*time, *account, *actual] for time in ([], ["week"], ["week", "batch_key"])
+              for account in ([], ["account"]) for actual in ([], ["actual"])]
+    names = ["week", "batch_key", "account", "actual"]
+    totals = rows.groupingSets([[F.col(c) for c in split] for split in splits], *names).agg(
+        F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"))
+    return totals.where("n > 0").select(*names, "n", "n_correct", (F.col("n_correct") / F.col("n")).alias("accuracy"))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str, batch_key: str | None = None) -> DataFrame:
     """Dense confusion counts (true name x predicted name, plus 'Other'), ties counted."""
     inp = Inputs(spark, data_dir)
