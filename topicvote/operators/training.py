@@ -35,7 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicvote.operators.multiscore import features_matrix
+from topicvote.operators.multiscore import accuracy_under_models, features_matrix, winners_matrix
+from topicvote.operators.scoring import PairModel
 
 #: Largest batch, in bytes of features (rows x width x 8), trained inside a
 #: single task.  A worker holds it twice for a moment.
@@ -215,3 +216,32 @@ def train_pairwise(rows: DataFrame, w0: np.ndarray, pairs: list[tuple[int, int]]
     if n * w0.shape[1] * 8 <= local_max_bytes:
         return _train_in_one_task(rows, w0, pairs, settings, label_col, features_col)
     return _train_distributed(rows, w0, pairs, settings, label_col, features_col)
+
+
+def score_and_train(rows: DataFrame, weights: list[np.ndarray], pairs: list[tuple[int, int]], n_classes: int,
+                    settings: list[SGDSettings], n_rows: int, label_col: str = "label_id",
+                    features_col: str = "features", local_max_bytes: int = LOCAL_MAX_BYTES) -> list[tuple[int, np.ndarray]]:
+    """For each setting, the rows that its own weights get right, and these weights after one update.
+
+    A bounded batch is scored and trained under all settings in one task.
+    """
+    dim = weights[0].shape[1]
+    if n_rows * dim * 8 > local_max_bytes:
+        models = [PairModel(pairs, w, None, n_classes) for w in weights]
+        hits = {r["model_index"]: r["n_correct"] for r in accuracy_under_models(rows, models, label_col, features_col).collect()}
+        return [(hits[i], _train_distributed(rows, w, pairs, s, label_col, features_col).weights)
+                for i, (w, s) in enumerate(zip(weights, settings))]
+
+    def run(batches):
+        parts = list(_arrays(batches, dim, label_col, features_col))
+        x = np.vstack([p[0] for p in parts]) if parts else np.zeros((0, dim))
+        y = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, dtype=np.int64)
+        for i, (w, setting) in enumerate(zip(weights, settings)):
+            right = int(winners_matrix(x, w, pairs, n_classes)[np.arange(len(y)), y].sum())
+            trained = train_arrays(x, y, w, pairs, setting).weights
+            yield pa.RecordBatch.from_pydict({"i": pa.array([i], pa.int32()), "right": pa.array([right]),
+                                              "weights": pa.array([trained.ravel().tolist()])})
+
+    found = (rows.select(label_col, features_col).coalesce(1)
+             .mapInArrow(run, "i int, right long, weights array<double>").orderBy("i").collect())
+    return [(r["right"], np.array(r["weights"]).reshape(-1, dim)) for r in found]

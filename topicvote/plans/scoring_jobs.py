@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from topicvote.operators import metrics
 from topicvote.operators.multiscore import accuracy_under_models
+from topicvote.operators.probabilities import fit_curves, probabilities
 from topicvote.operators.ranking import rank_within
 from topicvote.operators.scoring import PairModel, classify, evaluate, score
 from topicvote.plans.inputs import Inputs
+from topicvote.session import work_dir
 from topicvote.sources import tables as tb
 from topicvote.sources.model_store import complete_versions
 
@@ -103,6 +105,38 @@ def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("record_id", "predicted", "text", "n_known")
 
 
+def classify_with_probabilities(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Every unlabelled record with a calibrated probability for each class, and the likeliest class.
+
+    Calibrated on all labelled batches but the newest.  On that one, the log loss
+    and the calibration error (how far the top probability is from the share of
+    right answers, over ten equal ranges of it) are written to ``report_dir``.
+    """
+    inp = Inputs(spark, data_dir)
+    model, newest = inp.model(), holdout_key(inp)
+    path = work_dir(spark, "labelled-margins")
+    inp.with_margins(inp.labelled_valid(), model, keys=["batch_key", "label_id"]).write.parquet(path)
+    labelled = spark.read.parquet(path)
+    curves = fit_curves(labelled.where(F.col("batch_key") < F.lit(newest)), model.pairs)
+    p = probabilities("margins", curves, model.pairs, model.n_classes)
+
+    top = F.array_max("probabilities")
+    judged = labelled.where(F.col("batch_key") == F.lit(newest)).withColumn("probabilities", p).select(
+        (-F.log(F.greatest(F.get("probabilities", "label_id"), F.lit(1e-15)))).alias("loss"), top.alias("top"),
+        (F.get("probabilities", "label_id") == top).cast("int").alias("right"))
+    ranges = judged.groupBy(F.least(F.floor(F.col("top") * 10), F.lit(9))).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("loss").alias("loss"), F.abs(F.sum("top") - F.sum("right")).alias("off"))
+    (ranges.agg(F.sum("n").alias("n"), (F.sum("loss") / F.sum("n")).alias("log_loss"),
+                (F.sum("off") / F.sum("n")).alias("calibration_error"))
+     .write.parquet(report_dir or work_dir(spark, "calibration")))
+
+    rows = inp.with_margins(inp.table(tb.UNLABELLED_POSTS), model, keys=[]).withColumn("probabilities", p)
+    names = F.array(*map(F.lit, inp.names))
+    return rows.select("record_id", "probabilities",
+                       F.get(names, (F.array_position("probabilities", top) - 1).cast("int")).alias("top_name"),
+                       top.alias("top_probability"))
+
+
 def evaluate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled records with a valid label, classified and marked correct or not."""
     out = _evaluated(Inputs(spark, data_dir), keys=None)
@@ -123,7 +157,6 @@ def export_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The file has a header ``text,predicted`` and quotes fields that need it.
     """
-    from topicvote.session import work_dir
     rows = classify_posts(spark, data_dir).select(
         "record_id", "text", F.to_json("predicted").alias("predicted"))
     target = out_dir or work_dir(spark, "export_predictions")

@@ -11,6 +11,8 @@ and scored together in one pass over the test rows.
 
 from __future__ import annotations
 
+from copy import copy
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from topicvote.operators import metrics
 from topicvote.operators.features import small_features
 from topicvote.operators.multiscore import accuracy_under_models
 from topicvote.operators.scoring import PairModel, evaluate, margins
-from topicvote.operators.training import SGDSettings, TrainResult, train_pairwise
+from topicvote.operators.training import SGDSettings, TrainResult, score_and_train, train_pairwise
 from topicvote.plans.batch_jobs import SPLIT_SEED, TRAIN_FRACTION, split_keys
 from topicvote.plans.feed_jobs import build_labelled_batches
 from topicvote.plans.file_jobs import read_batch_folders
@@ -50,8 +52,18 @@ class LabelledFeatures:
         feats.hint("rebalance", "batch_key").write.partitionBy("batch_key").parquet(self.path)
         self.table = spark.read.parquet(self.path)
         self.dim = vocab.dim
+        self.counts = self._count()
+
+    def _count(self) -> dict[str, int]:
         rows = self.table.groupBy("batch_key").agg(F.count(F.lit(1)).alias("n")).collect()
-        self.counts = {r["batch_key"]: int(r["n"]) for r in rows}
+        return {r["batch_key"]: int(r["n"]) for r in rows}
+
+    def replaced(self, table: DataFrame) -> "LabelledFeatures":
+        """The same with other rows, such as some of these."""
+        other = copy(self)
+        other.table = table
+        other.counts = other._count()
+        return other
 
     def batch(self, key: str) -> DataFrame:
         return self.table.where(F.col("batch_key") == key)
@@ -262,3 +274,79 @@ def train_from_text_alone(spark: SparkSession, data_dir: str, vectors_dir: str |
         F.coalesce(F.sum("correct"), F.lit(0)).cast("long").alias("n_correct"))
     return counts.select(F.lit(keys[-1]).alias("batch_key"), "*",
                          F.try_divide(F.col("n_correct"), F.col("n")).alias("accuracy"))
+
+
+def _store(inp: Inputs, store_dir: str | None) -> ModelStore:
+    return ModelStore(inp.spark, store_dir or work_dir(inp.spark, "model_store"), base=inp.table(tb.PAIR_WEIGHTS),
+                      n_classes=inp.n_classes)
+
+
+def retrain_without_suspect_labels(spark: SparkSession, data_dir: str, suspects_dir: str | None = None,
+                                   store_dir: str | None = None) -> DataFrame:
+    """Train with and without the records whose text speaks against their label; compare on the newest batch.
+
+    Every other batch trains one model, the rest another, and each judges the
+    records that it has not seen: those it puts in other classes are suspect.
+    They are written to ``suspects_dir``, and the weights trained without them
+    become the next version of the store at ``store_dir``.
+    """
+    inp = Inputs(spark, data_dir)
+    keys = all_keys(inp)
+    lf, train = LabelledFeatures(inp), keys[:-1]
+    zero = _zero_model(inp, lf.dim)
+
+    def trained(rows: LabelledFeatures, batches: list[str]) -> PairModel:
+        results = train_in_order(rows, batches, zero.weights, zero.pairs)
+        return zero.with_weights(results[-1].weights if results else zero.weights)
+
+    halves = train[::2], train[1::2]
+    judges = [trained(lf, half) for half in halves]
+    parts = [evaluate(lf.batches(half).withColumn("margins", margins(F.col("features"), judge)), judge)
+             for half, judge in zip(halves, reversed(judges))]
+    path = work_dir(spark, "judged_labels")
+    (parts[0].unionByName(parts[1]).select("record_id", "label_id", "features", "actual", "predicted", "correct", "batch_key")
+     .write.partitionBy("batch_key").parquet(path))
+    judged = spark.read.schema("record_id long, label_id int, features array<double>, actual string, "
+                               "predicted array<string>, correct int, batch_key string").parquet(path)
+    (judged.where("correct = 0").select("record_id", "batch_key", "actual", "predicted")
+     .write.parquet(suspects_dir or work_dir(spark, "suspect_labels")))
+    clean = lf.replaced(judged.where("correct = 1"))
+    models = [trained(lf, train), trained(clean, train)]
+    store = _store(inp, store_dir)
+    store.save(models[1].to_frame(spark), store.next_version(), batch_key=train[-1] if train else None)
+    acc = _accuracy_rows(lf, lf.batch(keys[-1]), models)
+    n_train = [sum(rows.counts.get(k, 0) for k in train) for rows in (lf, clean)]
+    data = [(name, n_train[i], *acc.get(i, (0, 0)), _acc(*acc.get(i, (0, 0)))) for i, name in enumerate(("all", "clean"))]
+    return spark.createDataFrame(data, "model string, n_train bigint, n bigint, n_correct bigint, accuracy double")
+
+
+#: Step sizes and regularisation strengths that tuning compares.
+STEP_SIZES, REG_PARAMS = (0.1, 1.0, 10.0), (0.0, 0.01, 0.1)
+
+
+def tune_online_training(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Compare settings of online training by scoring each batch before learning from it.
+
+    The best one is tested on the newest batch, which none has seen, and its
+    weights become the next version of the store at ``store_dir``.
+    """
+    inp = Inputs(spark, data_dir)
+    keys, lf = all_keys(inp), LabelledFeatures(inp)
+    zero = _zero_model(inp, lf.dim)
+    settings = [SGDSettings(step=step, reg=reg) for step in STEP_SIZES for reg in REG_PARAMS]
+    weights, right = [zero.weights] * len(settings), [0] * len(settings)
+    for key in keys[:-1]:
+        if lf.counts.get(key):
+            found = score_and_train(lf.batch(key), weights, zero.pairs, inp.n_classes, settings, lf.counts[key])
+            right = [total + hits for total, (hits, _) in zip(right, found)]
+            weights = [w for _, w in found]
+    best = max(range(len(settings)), key=lambda i: (right[i], -i))      # settings are in order of preference
+    model = zero.with_weights(weights[best])
+    store = _store(inp, store_dir)
+    store.save(model.to_frame(spark), store.next_version(), batch_key=keys[-2] if len(keys) > 1 else None)
+    tested = _acc(*_accuracy_rows(lf, lf.batch(keys[-1]), [model]).get(0, (0, 0)))
+    n = sum(lf.counts.get(k, 0) for k in keys[:-1])
+    data = [(s.step, s.reg, n, right[i], _acc(n, right[i]), i == best, tested if i == best else None)
+            for i, s in enumerate(settings)]
+    return spark.createDataFrame(data, "step_size double, reg_param double, n bigint, n_correct bigint, accuracy double, "
+                                       "chosen boolean, holdout_accuracy double")
