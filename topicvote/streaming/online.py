@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicvote.functions.labels import REASON_OK, label_id, label_reason
-from topicvote.operators.features import grouped_features, project_vocabulary, with_features
+from topicvote.operators.features import (WORKER_LIMIT_BYTES, means_in_place, project_vocabulary, small_features,
+                                          with_features)
 from topicvote.operators.scoring import PairModel, classify, evaluate
 from topicvote.operators.training import SGDSettings, train_pairwise
 from topicvote.plans.file_jobs import KEY_FROM_FILE
@@ -125,7 +126,10 @@ class OnlineContext:
             projected = project_vocabulary(self.vocab, model.weights)
             projected.table = projected.table.persist()
             self._projected = (key, projected)
-        return with_features(rows, self._projected[1], out_col="margins")
+        projected = self._projected[1]
+        if projected.payload_bytes <= WORKER_LIMIT_BYTES:
+            return means_in_place(rows, projected, out_col="margins")
+        return with_features(rows, projected, out_col="margins")
 
     def committed_version(self, writer: str, batch_id: int) -> int | None:
         """The version a writer committed for a micro-batch, if any (read once per context)."""
@@ -140,7 +144,7 @@ class OnlineContext:
     def train_and_commit(self, valid: DataFrame, n_valid: int, batch_id: int, batch_key: str | None,
                          writer: str, model: PairModel) -> int:
         """One update on the valid rows and a new committed version; returns the version."""
-        feats = grouped_features(valid, self.vocab, ["label_id"]).select("label_id", "features")
+        feats = small_features(valid, self.vocab, ["label_id"]).select("label_id", "features")
         res = train_pairwise(feats, model.weights, model.pairs, self.settings, n_rows=n_valid)
         trained = model.with_weights(res.weights)
         frame = trained.to_frame(self.spark)
