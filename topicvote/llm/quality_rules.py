@@ -123,6 +123,32 @@ def tightest(rows, seed: int = 11, starts: int = 12):
     return center, cov * NARROWED
 
 
+def _squared_distance(point: Column, fit: Column) -> Column:
+    """The squared Mahalanobis distance of a point from a fit (``estimate`` and ``inverse``)."""
+    width = len(LEAST_SPREAD)
+    away = [point[i] - fit["estimate"][i] for i in range(width)]
+    return sum((fit["inverse"][width * i + j] * away[i] * away[j] for i in range(width) for j in range(width)),
+               F.lit(0.0))
+
+
+def _refined(points: DataFrame) -> DataFrame:
+    """One estimate per ``key`` from every ``point`` near its first ``fit``, by grouped sums."""
+    width = len(LEAST_SPREAD)
+    away = [F.col("point")[i] - F.col("fit.estimate")[i] for i in range(width)]
+    pairs = [(i, j) for i in range(width) for j in range(i, width)]
+    sums = (points.where(_squared_distance(F.col("point"), F.col("fit")) <= WITHIN).groupBy("key")
+            .agg(F.first("fit.estimate").alias("start"), *(F.avg(away[i]).alias(f"m{i}") for i in range(width)),
+                 *(F.avg(away[i] * away[j]).alias(f"c{i}{j}") for i, j in pairs)))
+
+    def covariance(i: int, j: int) -> Column:
+        i, j = min(i, j), max(i, j)
+        least = LEAST_SPREAD[i] ** 2 if i == j else 0.0
+        return (F.col(f"c{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}") + least) * NARROWED
+
+    return sums.select("key", F.array(*(F.col("start")[i] + F.col(f"m{i}") for i in range(width)),
+                                      *(covariance(i, j) for i in range(width) for j in range(width))).alias("refined"))
+
+
 def judge(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("lang", "source"),
           keep_text: bool = True) -> DataFrame:
     """``docs``' columns (without the text unless ``keep_text``) with a struct ``quality``.
@@ -144,15 +170,18 @@ def judge(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("l
     base_failed = (n < FEWEST_WORDS) | (100 * stats.n_repeat_words > MOST_REPEATED * n)
     measured = (docs.select(*kept, statistics(text_col).alias("quality"))
                 .withColumn("quality", stats.withField("base_failed", base_failed)))
+    # A written row number deals rows to blocks, so that a task that runs again deals them alike.
+    numbered = stats.withField("row", F.monotonically_increasing_id()).alias("quality")
     if keep_text:
-        narrow = keep(measured.select(*groups, "quality"), "text-statistics")
+        narrow = keep(measured.select(*groups, numbered), "text-statistics")
     else:
-        narrow = measured = keep(measured, "text-statistics")
+        narrow = measured = keep(measured.withColumn("quality", numbered), "text-statistics")
 
     point = F.array(F.log1p(n), stats.word_chars / n, F.sqrt(stats.n_symbols / stats.word_chars),
                     F.log1p(stats.n_dup_lines), F.sqrt(stats.n_repeat_words / n))
     passed = narrow.where(~F.col("quality.base_failed")).select(
-        *(F.col(g).cast("string").alias(f"g{i}") for i, g in enumerate(groups)), point.alias("point"))
+        *(F.col(g).cast("string").alias(f"g{i}") for i, g in enumerate(groups)), point.alias("point"),
+        stats.row.alias("row"))
 
     # A group key is the longest run of grouping columns that has enough rows.
     levels = [F.to_json(F.array(*(F.col(f"g{i}") for i in range(k)))) if k else F.lit("[]")
@@ -177,9 +206,8 @@ def judge(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("l
         return pa.table({"key": [table.column("key")[0].as_py()], "estimate": [[*center, *cov.ravel()]]})
 
     width = len(LEAST_SPREAD)
-    blocks = (passed.select(levels[0].alias("group"), "point").join(members.join(totals, "key"), "group")
-              .select("key", "point", F.pmod(F.xxhash64("point", F.rand(5)), F.ceil(F.col("rows") / BLOCK_ROWS))
-                      .alias("block"))
+    points = passed.select(levels[0].alias("group"), "point", "row").join(members.join(totals, "key"), "group")
+    blocks = (points.select("key", "point", F.pmod(F.xxhash64("row"), F.ceil(F.col("rows") / BLOCK_ROWS)).alias("block"))
               .groupBy("key", "block").applyInArrow(estimated, "key string, estimate array<double>"))
     mean = F.array(*(F.avg(F.col("estimate")[i]) for i in range(width + width * width)))
 
@@ -190,7 +218,11 @@ def judge(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("l
         return pa.array([np.linalg.inv(np.reshape(e[width:], (width, width))).ravel().tolist()
                          for e in estimates.to_pylist()], pa.list_(pa.float64()))
 
-    fits = keep(blocks.groupBy("key").agg(mean.alias("estimate"))
+    # Blocks give the start; all rows of the group together give its estimate.
+    starts = keep(blocks.groupBy("key").agg(mean.alias("estimate"))
+                  .select("key", F.struct("estimate", inverted("estimate").alias("inverse")).alias("fit")), "text-starts")
+    refined = _refined(points.select("key", "point").join(starts, "key"))
+    fits = keep(starts.join(refined, "key", "left").select("key", F.coalesce("refined", "fit.estimate").alias("estimate"))
                 .select("key", "estimate", inverted("estimate").alias("inverse")), "text-estimates")
     by_group = keys.join(fits, "key").select(F.col("group").alias("text_group"),
                                              F.struct("estimate", "inverse").alias("text_fit"))
@@ -198,10 +230,7 @@ def judge(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("l
         by_group = F.broadcast(by_group)
 
     group = F.to_json(F.array(*(F.col(g).cast("string") for g in groups)))
-    away = [point[i] - F.col("text_fit.estimate")[i] for i in range(width)]
-    distance = sum((F.col("text_fit.inverse")[width * i + j] * away[i] * away[j]
-                    for i in range(width) for j in range(width)), F.lit(0.0))
     judged = measured.join(by_group, F.col("text_group") == group, "left")
-    distance = F.when(~stats.base_failed, distance)
-    return judged.select(*kept, stats.withField("distance", distance).withField(
+    distance = F.when(~stats.base_failed, _squared_distance(point, F.col("text_fit")))
+    return judged.select(*kept, stats.dropFields("row").withField("distance", distance).withField(
         "kept", ~stats.base_failed & (F.coalesce(distance, F.lit(0.0)) <= FARTHEST)).alias("quality"))
