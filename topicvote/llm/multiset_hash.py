@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PIECE, LANES = 60, 64
+#: Text that one bucket of neighbouring documents holds, about.
+BUCKET_BYTES = 32 << 20
 #: Bucket bounds that are searched one after the other.
 BOUNDS = 256
 
@@ -67,7 +69,9 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                        F.coalesce(F.col(id_col), F.lit(-(1 << 63))).alias("place"))
-    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(usual, size // BUCKET_BYTES)
     cuts = F.array(*(F.lit(i / wanted) for i in range(1, wanted))) if wanted > 1 else F.array(F.lit(0.5))
     bounds = rows.agg(F.percentile_approx("place", cuts, F.lit(max(10_000, 10 * wanted)))).first()[0]
     bounds = sorted(set(bounds or [0]))
@@ -88,6 +92,8 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
                   order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("bucket")))
     copies = rows.drop("bucket").join(F.broadcast(firsts), "place").select(rows.columns)
     both = rows.withColumn("is_copy", F.lit(False)).unionByName(copies.withColumn("is_copy", F.lit(True)))
+    if wanted > usual:
+        both = both.repartition(wanted, "bucket")       # or tasks would hold more and more buckets
     return both, Window.partitionBy("bucket").orderBy("is_copy", "place", F.xxhash64("text"))
 
 

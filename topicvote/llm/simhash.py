@@ -10,7 +10,9 @@ which candidates meet.  Under a key, fingerprints are compared bit-sliced: one
 machine word holds the same bit of 64 fingerprints, carry-save counters add up
 their differences from one fingerprint at once, and a group of words is
 abandoned as soon as all its distances exceed the radius.  A key yields links
-that connect what is near, never all pairs.
+that connect what is near, never all pairs.  Where very many fingerprints share
+a key, they are cut into blocks, and each two blocks are compared in a task of
+their own.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from topicvote.llm.tables import keep
 KEY_ROWS = 1024
 #: Rows of many keys that one task call handles, and fingerprints compared all at once.
 TASK_ROWS, TOGETHER = 20_000, 8192
+#: Tasks for pairs of blocks, at most; more pairs share tasks, one after the other.
+PAIR_TASKS = 10_000
 SEED = 42
 
 
@@ -177,8 +181,9 @@ def links(distinct: DataFrame, radius: int) -> DataFrame:
         raise ValueError("the radius must be from 0 to 7 bits")
     count = distinct.count()
     keys = _keys(F.col("value"), count, radius)
-    keyed = distinct.select("value", F.posexplode(keys).alias("k", "bits"))
-    calls = F.lit(max(1, count * 5 // TASK_ROWS))
+    calls = max(1, count * 5 // TASK_ROWS)
+    keyed = (distinct.select("value", F.posexplode(keys).alias("k", "bits"))
+             .withColumn("call", F.pmod(F.xxhash64("k", "bits"), F.lit(calls))))
 
     def linked(table):
         import numpy as np
@@ -198,8 +203,30 @@ def links(distinct: DataFrame, radius: int) -> DataFrame:
                 b.append(same[apart])
         return pa.table({"a": np.concatenate([np.zeros(0, "i8"), *a]), "b": np.concatenate([np.zeros(0, "i8"), *b])})
 
-    return (keyed.groupBy(F.pmod(F.xxhash64("k", "bits"), calls).alias("call"))
-            .applyInArrow(linked, "a long, b long"))
+    hot = _hot_keys(keyed, 64 * calls)
+    pairs = hot.agg(F.sum(F.expr("blocks * (blocks - 1) div 2"))).first()[0]
+    if not pairs:
+        return keyed.groupBy("call").applyInArrow(linked, "a long, b long")
+    few = keyed.join(hot, ["k", "bits"], "left_anti").groupBy("call").applyInArrow(linked, "a long, b long")
+    # Each fingerprint meets every other block of its key once, and its own block each time.
+    block = F.pmod(F.xxhash64("value"), F.col("blocks"))
+    many = (keyed.join(hot, ["k", "bits"]).withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("block <> other")
+            .withColumn("call", F.xxhash64("k", "bits", F.least("block", "other"), F.greatest("block", "other")))
+            .select("k", "bits", "value", "call").repartition(int(min(pairs, PAIR_TASKS)), "call"))
+    return few.unionByName(many.groupBy("call").applyInArrow(linked, "a long, b long"))
+
+
+def _hot_keys(keyed: DataFrame, slots: int) -> DataFrame:
+    """Keys ``k``, ``bits`` of more than ``TOGETHER`` fingerprints, and the ``blocks`` to cut these into.
+
+    Rows are counted by slots of many keys first, which needs no shuffle of the
+    keys; only slots that are full enough are counted key by key.
+    """
+    keyed = keyed.withColumn("slot", F.pmod(F.xxhash64("k", "bits"), F.lit(slots)))
+    full = keyed.groupBy("slot").count().where(F.col("count") > TOGETHER).select("slot")
+    counts = keyed.join(full, "slot", "left_semi").groupBy("k", "bits").count().where(F.col("count") > TOGETHER)
+    return keep(counts.select("k", "bits", F.ceil(F.col("count") * 2 / TOGETHER).alias("blocks")), "hot-keys")
 
 
 def components(edges: DataFrame) -> DataFrame:
