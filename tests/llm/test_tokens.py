@@ -2,6 +2,7 @@
 
 import io
 import os
+import random
 
 import numpy as np
 import pytest
@@ -37,6 +38,19 @@ def test_fragments_equal_whole_texts(name):
         assert encoder.decode([ids]) == [encoder.tokenizer.decode(want, skip_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_cuts_between_bytes_that_no_token_joins(name):
+    encoder = FragmentEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    assert encoder.cuts_words and len(encoder._apart) > 1000
+    # Made-up strings of characters that interact: spaces of several kinds, capitals, contractions, marks.
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abqxzZ é19!-~'s<|\n\t  \u00a0\x1c字ß.\u0301", k=rng.randint(0, 30))) for _ in range(5000)]
+    texts += [a + b for a, b in sorted(encoder._apart)[::7]]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == want, repr(text)
+
+
 def test_token_files_round_trip(spark, docs, word_bpe, tmp_path):
     store = token_files.write(docs, F.concat(bpe.encode("text", word_bpe), F.unhex(F.lit("02000000"))), str(tmp_path))
     rows = sorted(store.documents().collect(), key=lambda r: r["start"])

@@ -6,14 +6,15 @@ and a text may be cut between them: the fragments are encoded one by one and
 their ids joined, with the same result as for the whole text.  Fragments repeat
 far more often than texts do, so each worker keeps the ids of those it has seen.
 
-Cuts are made at white space, between letters, digits and symbols (where
-pre-tokenization cuts as well), and between two letters that no token joins.
-The left part of the last kind of cut is not the end of a word, so the same
-merges without the end-of-word mark encode it.
+The first cuts are those that pre-tokenization always makes: before white space
+and between kinds of characters, as found by asking the tokenizer about pairs of
+them.  What is left is cut wherever the byte pair at the boundary is in no token
+of the vocabulary.  The left part of such a cut is not the end of a word, so the
+same merges without the end-of-word mark encode it.
 
 Words with characters whose case, normal form or place in a contraction or a
 special token depends on their neighbours go through the whole tokenizer, and
-so do all texts if the tokenizer's tokens hold spaces.
+so do all texts if a tokenizer's cuts depend on more than two characters.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import json
 import os
 import re
 from functools import lru_cache
+from itertools import product
 
 #: Words, and parts of words, kept per worker process (about 200 bytes each).
 #: Emptying a full cache costs time and never changes a result.
@@ -30,10 +32,11 @@ CACHE_WORDS = 200_000
 #: Letters and symbols that normalisation treats one by one.  The apostrophe
 #: (contractions such as 's), < and | (special tokens) are left out.
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-_DIGITS = "0123456789"
-_SYMBOLS = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
-_PART = re.compile(f"[{_LETTERS}]+|[0-9]|[{re.escape(_SYMBOLS)}]+")
-_PLAIN = re.compile(f"[{_LETTERS}{_LETTERS.upper().replace('SS', '')}0-9{re.escape(_SYMBOLS)}]+")
+_OTHERS = "0123456789!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
+_CAPITALS = _LETTERS.upper().replace("SS", "")
+#: White space as tokenizers know it, which leaves out four control characters.
+_SPACE = r"[^\S\x1c-\x1f]"
+_WITH_SPACE = re.compile(rf"{_SPACE}*[\S\x1c-\x1f]+|{_SPACE}+")
 
 
 class FragmentEncoder:
@@ -47,18 +50,10 @@ class FragmentEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         spec = json.loads(self.tokenizer.to_str())
-        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer \
-            else lambda text: [(text, (0, len(text)))]
-        #: Whether white space, letters, digits and symbols always cut each other apart.
-        self.cuts_words = spec["model"]["type"] == "BPE" and [p for p, _ in cut("ab c12**d")] == [
-            "ab", "c", "1", "2", "**", "d"]
+        #: Whether texts are cut at all.
+        self.cuts_words = spec["model"]["type"] == "BPE" and self.tokenizer.pre_tokenizer is not None \
+            and self._find_cuts(spec["model"]["end_of_word_suffix"] or "")
         if self.cuts_words:
-            self._as_bytes = str.maketrans({c: cut(c)[0][0] for c in _LETTERS + _DIGITS + _SYMBOLS})
-            joined = {t[i:i + 2] for t in self.tokenizer.get_vocab() for i in range(len(t) - 1)}
-            ascii_letters = _LETTERS[:26]
-            apart = {a: "".join(b for b in ascii_letters if a + b not in joined) for a in ascii_letters}
-            self._apart = re.compile("|".join(f"(?<={a})(?=[{b}])" for a, b in apart.items() if b) or "(?!)")
-            self._has_apart = re.compile("|".join(f"{a}[{b}]" for a, b in apart.items() if b) or "(?!)")
             self._word_end = self.tokenizer.model
             spec["model"]["end_of_word_suffix"] = None
             self._word_inside = Tokenizer.from_str(json.dumps(spec)).model
@@ -67,6 +62,42 @@ class FragmentEncoder:
         self._parts: dict[str, bytes] = {}
         self._older_parts: dict[str, bytes] = {}
 
+    def _find_cuts(self, word_end: str) -> bool:
+        """Learn where texts may be cut; false if two neighbouring characters do not decide it."""
+        def pieces(text: str) -> list[str]:
+            return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        self._lowers = normal("A") == "a"
+        plain = _LETTERS + _OTHERS + ("" if self._lowers else _CAPITALS)
+        if normal(plain) != plain or any(pieces(c + s)[:1] != pieces(c) for c in plain for s in " \t\n\r"):
+            return False
+        self._as_bytes = str.maketrans({c: "".join(pieces(c)) for c in plain + " "})
+        self._keeps_space = bool(pieces(" "))
+
+        # Characters that stay together with the same others; a run of them, or each alone, is a part.
+        kinds: dict[str, str] = {}
+        for a in plain:
+            together = "".join(b for b in plain if len(pieces(a + b)) == 1)
+            kinds[together] = kinds.get(together, "") + a
+        if any(together not in ("", members) for together, members in kinds.items()):
+            return False
+        runs = "|".join(f"[{re.escape(members)}]{'+' if together else ''}" for together, members in kinds.items())
+        space = " ?" if self._keeps_space else ""
+        self._part = re.compile(f"{space}(?:{runs})")
+        self._plain = re.compile(f"{space}[{re.escape(plain + _CAPITALS)}]+")
+        for sample in product(["", " "], *[[members[0] for members in kinds.values()]] * 4):
+            text = "".join(sample)
+            if [p.translate(self._as_bytes) for p in self._part.findall(text)] != pieces(text):
+                return False
+
+        tokens = (t.removesuffix(word_end) for t in self.tokenizer.get_vocab())
+        joined = {t[i:i + 2] for t in tokens for i in range(len(t) - 1)}
+        table = self._as_bytes
+        self._apart = {(a, b) for members in kinds.values() for a in members for b in members
+                       if table[ord(a)][-1] + table[ord(b)][0] not in joined}
+        return True
+
     def _whole(self, texts: list[str]) -> list[bytes]:
         """Ids by the tokenizer's full pipeline."""
         import numpy as np
@@ -75,13 +106,15 @@ class FragmentEncoder:
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _part_ids(self, part: str) -> bytes:
-        """Ids of letters, a digit or symbols that pre-tokenization keeps together."""
-        part, inside = part.translate(self._as_bytes), []
-        if self._has_apart.search(part):
-            *cut_off, part = self._apart.split(part)
-            inside = [t for f in cut_off for t in self._word_inside.tokenize(f)]
-        as_bytes = self._id_bytes
-        return b"".join([as_bytes[t.id] for t in inside + self._word_end.tokenize(part)])
+        """Ids of a part that pre-tokenization keeps together, cut where no token joins two bytes."""
+        apart, table, start, found = self._apart, self._as_bytes, 0, []
+        if not apart.isdisjoint(zip(part, part[1:])):
+            for end, pair in enumerate(zip(part, part[1:]), 1):
+                if pair in apart:
+                    found += self._word_inside.tokenize(part[start:end].translate(table))
+                    start = end
+        found += self._word_end.tokenize(part[start:].translate(table))
+        return b"".join([self._id_bytes[t.id] for t in found])
 
     def _learn(self, unseen: set[bytes]) -> None:
         """Add the ids of unseen words to the cache."""
@@ -91,11 +124,11 @@ class FragmentEncoder:
         other = []
         for key in unseen:
             word = key.decode()
-            if not _PLAIN.fullmatch(word):
+            if not self._plain.fullmatch(word):
                 other.append(key)
                 continue
             ids = []
-            for part in _PART.findall(word.lower()):
+            for part in self._part.findall(word.lower() if self._lowers else word):
                 found = parts.get(part)
                 if found is None:
                     found = parts[part] = older.get(part) or self._part_ids(part)
@@ -112,7 +145,12 @@ class FragmentEncoder:
             self._words.clear()
         seen, out = self._words, []
         for text in texts:
-            words = text.encode().split() if text else []
+            if not text:
+                words = []
+            elif self._keeps_space:
+                words = [w.encode() for w in _WITH_SPACE.findall(text)]
+            else:
+                words = text.encode().split()
             try:
                 out.append(b"".join([seen[w] for w in words]))
             except KeyError:
