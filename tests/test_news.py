@@ -8,7 +8,9 @@ from itertools import groupby, product
 import numpy as np
 import pytest
 
+from topicvote.functions.text import clean_text
 from topicvote.operators.bursts import find_bursts
+from topicvote.operators.phrases import frequent_phrases
 from topicvote.plans import news_jobs, scoring_jobs
 from topicvote.plans.inputs import Inputs
 
@@ -92,3 +94,47 @@ def test_every_subtotal_equals_its_own_count(spark, odd):
                     cell[1] += r["correct"]
     found = {tuple(r)[:4]: list(r)[4:] for r in scoring_jobs.accuracy_breakdown(spark, odd).collect()}
     assert found == {key: [n, hit, hit / n] for key, (n, hit) in expected.items()}
+
+
+def _phrases(posts, least, longest):
+    """Every phrase of every post counted, then those that one more token leaves as frequent left out.
+
+    None of ``longest`` tokens may be frequent, so that no longer one can be.
+    """
+    held = Counter()
+    for label, tokens in posts:
+        held.update((label, p) for p in {tuple(tokens[i:j]) for i in range(len(tokens))
+                                         for j in range(i + 2, min(i + longest, len(tokens)) + 1)})
+    total = Counter()
+    for (_, phrase), n in held.items():
+        total[phrase] += n
+    often = {key: n for key, n in held.items() if n >= least}
+    assert max(len(p) for _, p in often) < longest
+    covered = {(label, part) for (label, p), n in often.items() for part in (p[1:], p[:-1]) if often.get((label, part)) == n}
+    return {(label, " ".join(p)): (n, n / total[p]) for (label, p), n in often.items() if (label, p) not in covered}
+
+
+def test_phrases_equal_a_count_of_all(spark):
+    # Made-up posts: few different words, and passages of 3 to 23 words that posts share.
+    rng = np.random.default_rng(6)
+    passages = [[f"p{i}w{j}" for j in range(n)] for i, n in enumerate((3, 4, 9, 16, 23))]
+    posts = [(0, []), (1, ["alone"]), *[(2, ["same"] * 7)] * 6]
+    for _ in range(150):
+        passage = passages[rng.integers(5)]
+        cut = rng.integers(0, 3)
+        posts.append((int(rng.integers(3)), [*rng.choice(["a", "b", "c"], rng.integers(0, 6)).tolist(), *passage[cut:],
+                                             *rng.choice(["a", "b"], 2).tolist()]))
+    table = spark.createDataFrame(posts, "label int, tokens array<string>").repartition(3)
+    found = {(r["label"], r["phrase"]): (r["n_posts"], r["share"]) for r in frequent_phrases(table, 5).collect()}
+    expected = _phrases(posts, 5, 30)
+    assert max(len(p.split()) for _, p in expected) > 16 and found == expected
+    assert frequent_phrases(table.limit(0), 5).count() == 0
+
+
+def test_topic_phrases_equal_a_count_of_all(spark, odd, first_lines):
+    topics = {r["account"]: r["label"] for r in Inputs(spark, odd).table("account_topics").collect()}
+    texts = spark.createDataFrame([(topics[r["account"]], r["text"]) for r in first_lines if r["account"] in topics],
+                                  "label int, text string")
+    posts = [tuple(r) for r in texts.select("label", clean_text("text")).collect()]
+    found = {(r["label"], r["phrase"]): (r["n_posts"], r["share"]) for r in news_jobs.topic_phrases(spark, odd).collect()}
+    assert found and found == _phrases(posts, 5, 5)
