@@ -65,6 +65,26 @@ def test_watched_folders_score_train_export_and_restart(spark, tmp_path):
     assert online.read_outputs(spark, out["quarantine"]).count() == 1
 
 
+def test_models_of_many_signals_are_exported_together(spark, tmp_path):
+    """All signals are made up for the test."""
+    words = spark.createDataFrame([("goal", [1.0, 0.0])], "word string, vector array<float>")
+    store = ModelStore(spark, str(tmp_path / "models"), n_classes=2)
+    store.save(PairModel.zeros(2, 2).to_frame(spark), 1)
+    context = online.OnlineContext(spark, Vocabulary.of(words), NAMES, store)
+    handle = online.control_handler(context, str(tmp_path / "status"), str(tmp_path / "export"))
+    jobs = []
+    for batch_id, ids in enumerate(([0], [1, 2], range(3, 43), [2])):                   # the last one is a replay
+        signals = spark.createDataFrame([(i, "save" if i % 2 == 0 else "saved") for i in ids], "signal_id long, value string")
+        spark.sparkContext.setJobGroup(f"signals {batch_id}", "signals")
+        handle(signals, batch_id)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"signals {batch_id}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[2] <= jobs[1]
+    exported = spark.read.parquet(str(tmp_path / "export"))
+    assert sorted(map(tuple, exported.select("signal_id", "version", "class_a", "class_b", "weights").collect())) == [
+        (i, 1, 0, 1, [0.0, 0.0]) for i in range(0, 43, 2)]
+
+
 def test_each_post_is_classified_once_from_its_first_line(spark, tiny, tmp_path):
     """Refetched lines, later in the same micro-batch or after a restart, change nothing."""
     def fetch(name, *lines):
