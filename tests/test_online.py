@@ -21,8 +21,8 @@ def _drop(folder, name, records, age):
     os.utime(path, (time.time() - age,) * 2)
 
 
-def test_watched_folders_score_train_export_and_restart(spark, tmp_path):
-    """All posts and signals are made up for the test."""
+def _run_app(spark, tmp_path, together):
+    """Check the app on a few files, taken one by one or ``together``.  All posts and signals are made up for the test."""
     folders = {name: str(tmp_path / "watched" / name) for name in online.ROLES}
     for folder in folders.values():
         os.makedirs(folder)
@@ -34,12 +34,14 @@ def test_watched_folders_score_train_export_and_restart(spark, tmp_path):
     def run():
         context = online.OnlineContext(spark, Vocabulary.of(words), NAMES, ModelStore(spark, root, n_classes=2))
         handler = online.online_handler(context, checkpoint, *out.values())
-        online.run_until_done(online.watch_folders(spark, str(tmp_path / "watched")), handler, checkpoint)
+        files = online.watch_folders(spark, str(tmp_path / "watched"), 100 if together else 1)
+        online.run_until_done(files, handler, checkpoint)
 
     # Without weights every post goes to the second topic; one label is no topic.
     _drop(folders["labelled"], "20240101_00.txt", [("Goal!", "0", "20240101_01", "a"), ("a goal", "0", "20240101_02", "a"),
                                                    ("Vote", "1", "20240101_02", "b"), ("vote", "x", "20240101_02", "b")], 90)
-    run()
+    if not together:
+        run()
     _drop(folders["labelled"], "20240101_12.txt", [("goal", "0", "20240101_13", "a"), ("vote", "1", "20240101_14", "b")], 10)
     _drop(folders["test"], "20240101_12.txt", [("goal", "0", "20240101_13", "a"), ("goal", "1", "20240101_13", "a")], 40)
     _drop(folders["unlabelled"], "20240101_12.txt", [("goal goal vote", "c"), ("the vote", "")], 30)
@@ -49,8 +51,13 @@ def test_watched_folders_score_train_export_and_restart(spark, tmp_path):
     os.utime(signals, (time.time() - 20,) * 2)
     run()
     run()                                                     # nothing new: changes nothing
+    if together:
+        assert os.path.exists(f"{checkpoint}/commits/0") and not os.path.exists(f"{checkpoint}/commits/1")
+        for name in ("0", ".0.crc"):                          # the micro-batch is run again: changes nothing
+            os.remove(f"{checkpoint}/commits/{name}")
+        run()
 
-    report = online.read_outputs(spark, out["report"]).orderBy("batch_id")
+    report = online.read_outputs(spark, out["report"]).orderBy("batch_id", "place")
     assert [tuple(r) for r in report.select("batch_key", "model_version", "n", "n_correct").collect()] == [
         ("20240101_00", 1, 3, 1), ("20240101_12", 2, 2, 2)]
     predictions = online.read_outputs(spark, out["predictions"])
@@ -65,6 +72,14 @@ def test_watched_folders_score_train_export_and_restart(spark, tmp_path):
     assert online.read_outputs(spark, out["quarantine"]).count() == 1
 
 
+def test_watched_folders_score_train_export_and_restart(spark, tmp_path):
+    _run_app(spark, tmp_path, together=False)
+
+
+def test_files_taken_together_each_have_their_turn(spark, tmp_path):
+    _run_app(spark, tmp_path, together=True)
+
+
 def test_models_of_many_signals_are_exported_together(spark, tmp_path):
     """All signals are made up for the test."""
     words = spark.createDataFrame([("goal", [1.0, 0.0])], "word string, vector array<float>")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,22 @@ def features_matrix(column: pa.ChunkedArray | pa.Array, dim: int) -> np.ndarray:
     return np.asarray(flat, dtype=np.float64).reshape(len(column), dim)
 
 
+def margins_by_model(features: str, model_index: Column, weights: list[np.ndarray]) -> Column:
+    """array<double> of every pair's margin for rows that each name their own model by its place in ``weights``."""
+    stacked = np.stack(weights)
+
+    @F.arrow_udf("array<double>")
+    def found(rows, index):
+        x, which = features_matrix(rows, stacked.shape[2]), index.to_numpy(zero_copy_only=False)
+        out = np.zeros((len(x), stacked.shape[1]))
+        for k in np.unique(which):
+            out[which == k] = x[which == k] @ stacked[k].T
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * out.shape[1]), pa.array(out.ravel()))
+
+    # Marked nondeterministic so that a filter on the result cannot move below it and run it twice.
+    return found.asNondeterministic()(features, model_index)
+
+
 def accuracy_under_models(rows: DataFrame, models: list[PairModel],
                           label_col: str = "label_id", features_col: str = "features") -> DataFrame:
     """Per model index: n and n_correct (true class among the winners) over ``rows``."""

@@ -218,6 +218,35 @@ def train_pairwise(rows: DataFrame, w0: np.ndarray, pairs: list[tuple[int, int]]
     return _train_distributed(rows, w0, pairs, settings, label_col, features_col)
 
 
+def train_in_turn(rows: DataFrame, group_col: str, groups: list[int], w0: np.ndarray, pairs: list[tuple[int, int]],
+                  settings: SGDSettings = SGDSettings(), n_rows: int | None = None, label_col: str = "label_id",
+                  features_col: str = "features", local_max_bytes: int = LOCAL_MAX_BYTES) -> list[np.ndarray]:
+    """One update per group of ``rows``, each from the weights of the one before; the weights after each.
+
+    Groups within ``local_max_bytes`` together are trained in one task.
+    """
+    n, dim = rows.count() if n_rows is None else n_rows, w0.shape[1]
+    if len(groups) == 1 or n * dim * 8 > local_max_bytes:
+        out = []
+        for group in groups:
+            w0 = train_pairwise(rows.where(F.col(group_col) == group), w0, pairs, settings, label_col, features_col,
+                                n if len(groups) == 1 else None, local_max_bytes).weights
+            out.append(w0)
+        return out
+
+    def run(batches):
+        parts = [(*next(_arrays([b], dim, label_col, features_col)), b.column(group_col).to_numpy(zero_copy_only=False))
+                 for b in batches if b.num_rows]
+        x, y, which = (np.concatenate(p) for p in zip(*parts)) if parts else (np.zeros((0, dim)), *[np.zeros(0, int)] * 2)
+        w = w0
+        for i, group in enumerate(groups):
+            w = train_arrays(x[which == group], y[which == group], w, pairs, settings).weights
+            yield pa.RecordBatch.from_pydict({"i": pa.array([i], pa.int32()), "weights": pa.array([w.ravel().tolist()])})
+
+    found = rows.select(label_col, features_col, group_col).coalesce(1).mapInArrow(run, "i int, weights array<double>").collect()
+    return [np.array(r["weights"]).reshape(-1, dim) for r in sorted(found, key=lambda r: r["i"])]
+
+
 def score_and_train(rows: DataFrame, weights: list[np.ndarray], pairs: list[tuple[int, int]], n_classes: int,
                     settings: list[SGDSettings], n_rows: int, label_col: str = "label_id",
                     features_col: str = "features", local_max_bytes: int = LOCAL_MAX_BYTES) -> list[tuple[int, np.ndarray]]:
