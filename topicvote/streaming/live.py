@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +12,14 @@ from topicvote.operators.scoring import classify
 from topicvote.plans.inputs import Inputs
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """Per post of a stream of fetched lines, its first line and when the stream first and last met it.
+def first_lines(lines: DataFrame, columns: Sequence[str] = ("account", "fetched_at", "text")) -> DataFrame:
+    """Per post of a stream of fetched lines, ``columns`` of its first line and when the stream first and last met it.
 
     The times are those of the micro-batches, which a replay repeats; equal ones
     mean that the post is new.  The state has one row per post, so large feeds
     want the RocksDB state store.
     """
-    line = F.struct("account", "fetched_at", "text")
+    line = F.struct(*columns)
     return lines.withColumn("_met", F.current_timestamp()).groupBy("status_id").agg(
         F.min_by(line, "fetched_at").alias("line"), F.min("_met").alias("first_met"), F.max("_met").alias("last_met"))
 
