@@ -1,11 +1,12 @@
 """Ranks over tasks, vectors from text files, learned vectors and reports on errors."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from topicvote.operators.embeddings import learn_vectors
+from topicvote.operators.embeddings import count_meetings, learn_vectors
 from topicvote.operators.ranking import rank_within
 from topicvote.plans import scoring_jobs
 from topicvote.sources.vectors import read_vector_text
@@ -42,6 +43,17 @@ def test_words_with_like_contexts_get_like_vectors(spark):
     assert likeness("cat", "dog") > 0.9 > 0.5 > likeness("cat", "gold")
 
 
+def test_words_that_meet_are_counted_once_for_both(spark):
+    texts = ["b a b c a", "", "a", "c b a a d e", "e d"]
+    expected = Counter()
+    for words in map(str.split, texts):
+        expected.update(tuple(sorted((a, b))) for i, a in enumerate(words) for b in words[i + 1:i + 3] if a != b)
+    table = spark.createDataFrame([(t.split(),) for t in texts * 3], "tokens array<string>").repartition(4)
+    found = count_meetings(table, "tokens", 2).collect()
+    assert {(r["word"], r["near"]): r["met"] for r in found} == {pair: 3 * n for pair, n in expected.items()}
+    assert len(found) == len(expected)
+
+
 def test_error_reports_agree_with_the_evaluation(spark, tiny):
     evaluated = scoring_jobs.evaluate_records(spark, tiny)
     errors = scoring_jobs.confident_errors(spark, tiny).collect()
