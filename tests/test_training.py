@@ -67,3 +67,15 @@ def test_early_stop_is_per_pair():
     res = train_arrays(x, y, np.zeros((6, 2)), class_pairs(4))
     assert res.steps[0] == 2          # pair (0, 1): tiny features stop at once
     assert res.steps.max() > 2
+
+
+def test_an_iteration_on_a_large_batch_is_one_stage(spark):
+    # Made-up records: 50 iterations at most, over three partitions.
+    rows = spark.createDataFrame([(i % 2, [float(i % 2), 1.0]) for i in range(60)], "label_id int, features array<double>")
+    spark.sparkContext.setJobGroup("large-batch", "training")
+    try:
+        steps = train_pairwise(rows.repartition(3), np.zeros((1, 2)), [(0, 1)], n_rows=60, local_max_bytes=0).steps.max()
+    finally:
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("large-batch")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert steps > 2 and len(jobs) <= steps + 3

@@ -21,8 +21,8 @@ Two execution paths give the same result:
   iterations run there: one Spark job per batch;
 * **large batch** -- otherwise each iteration is one distributed pass: every
   partition computes partial gradient sums for all pairs at once (one matrix
-  product per Arrow batch, never copying a row per pair), a small aggregate
-  adds them up, and only the pairs x dim gradient reaches the driver.
+  product per packed block of rows, never copying a row per pair), and only
+  these pairs x dim sums reach the driver.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +42,8 @@ from topicvote.operators.scoring import PairModel
 #: Largest batch, in bytes of features (rows x width x 8), trained inside a
 #: single task.  A worker holds it twice for a moment.
 LOCAL_MAX_BYTES = 64 << 20
+#: Partial gradients that are added up on the driver; more are first added up in tasks.
+MOST_PARTS = 256
 
 
 @dataclass(frozen=True)
@@ -121,13 +124,6 @@ _RESULT_SCHEMA = T.StructType([
     T.StructField("steps", T.IntegerType()),
 ])
 
-_GRAD_SCHEMA = T.StructType([
-    T.StructField("p", T.IntegerType()),
-    T.StructField("g", T.ArrayType(T.DoubleType())),
-    T.StructField("n", T.DoubleType()),
-])
-
-
 def _arrays(batches, dim: int, label_col: str, features_col: str):
     for batch in batches:
         if batch.num_rows == 0:
@@ -164,41 +160,39 @@ def _train_in_one_task(rows: DataFrame, w0: np.ndarray, pairs, settings: SGDSett
                        np.array([r["steps"] for r in out], dtype=np.int64))
 
 
+def _packed(batches, dim: int, label_col: str, features_col: str):
+    """Each Arrow batch as one row: its labels and features as bytes."""
+    for x, y in _arrays(batches, dim, label_col, features_col):
+        yield pa.RecordBatch.from_pydict({"y": pa.array([y.tobytes()], pa.binary()), "x": pa.array([x.tobytes()], pa.binary())})
+
+
 def _train_distributed(rows: DataFrame, w0: np.ndarray, pairs, settings: SGDSettings,
                        label_col: str, features_col: str) -> TrainResult:
-    dim = w0.shape[1]
-    cached = rows.select(label_col, features_col).persist()
-    counts = cached.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()
-    by_label = {r[label_col]: r["n"] for r in counts}
-    n_rows = np.array([by_label.get(a, 0) + by_label.get(b, 0) for a, b in pairs], dtype=np.float64)
+    dim, width = w0.shape[1], len(pairs)
+    # Packed once, so that an iteration neither plans a query nor converts a row.
+    blocks = (rows.select(label_col, features_col)
+              .mapInArrow(lambda batches: _packed(batches, dim, label_col, features_col), "y binary, x binary")
+              .rdd.map(lambda r: (bytes(r["y"]), bytes(r["x"]))).persist(StorageLevel.MEMORY_AND_DISK))
+
+    def sums(w):
+        """Gradient sums and rows of every pair: one small array per partition, added up in tasks, then here."""
+        def partial(part):
+            total = np.zeros((width, dim + 1))
+            for y, x in part:
+                g, n = gradient_sums(np.frombuffer(x).reshape(-1, dim), np.frombuffer(y, "i8"), w, pairs)
+                total += np.column_stack([g, n])
+            yield total
+
+        parts = blocks.mapPartitions(partial)
+        if parts.getNumPartitions() > MOST_PARTS:
+            return parts.treeReduce(np.add)
+        return np.sum(parts.collect(), axis=0)
+
     try:
-        def grad(w, active):
-            w_step, on = w.copy(), active.copy()
-
-            def partial(batches):
-                g = np.zeros_like(w_step)
-                n = np.zeros(len(pairs))
-                for x, y in _arrays(batches, dim, label_col, features_col):
-                    gs, ns = gradient_sums(x, y, w_step, pairs)
-                    g += gs
-                    n += ns
-                idx = np.flatnonzero(on).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(idx), _list_array(g[idx]), pa.array(n[idx])],
-                    schema=pa.schema([("p", pa.int32()), ("g", pa.list_(pa.float64())),
-                                      ("n", pa.float64())]))
-
-            parts = cached.mapInArrow(partial, _GRAD_SCHEMA)
-            sums = ", ".join(f"sum(g[{i}])" for i in range(dim))
-            summed = parts.groupBy("p").agg(F.expr(f"array({sums})").alias("g")).collect()
-            g = np.zeros_like(w)
-            for r in summed:
-                g[r["p"]] = np.array(r["g"], dtype=np.float64)
-            return g
-
-        return descend(grad, w0, n_rows, settings)
+        n_rows = sums(np.array(w0, dtype=np.float64))[:, dim]
+        return descend(lambda w, active: sums(w.copy())[:, :dim], w0, n_rows, settings)
     finally:
-        cached.unpersist()
+        blocks.unpersist()
 
 
 def train_pairwise(rows: DataFrame, w0: np.ndarray, pairs: list[tuple[int, int]],
