@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 
 from topicvote.functions.text import clean_text
+from topicvote.operators import phrases
 from topicvote.operators.bursts import find_bursts
 from topicvote.operators.phrases import frequent_phrases
 from topicvote.plans import news_jobs, scoring_jobs
 from topicvote.plans.inputs import Inputs
+from topicvote.session import keep
 
 
 def _cheapest(held, posts):
@@ -131,6 +133,17 @@ def test_phrases_equal_a_count_of_all(spark):
     assert frequent_phrases(table.limit(0), 5).count() == 0
 
 
+def test_phrases_are_shuffled_once_for_all_topics(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(phrases, "keep", lambda frame, name: plans.append((name, frame._jdf.queryExecution().toString())) or keep(frame, name))
+    # Made-up posts: two topics hold the same phrase, one of them too rarely.
+    posts = [(0, ["a", "b"])] * 5 + [(1, ["a", "b"])] * 2
+    found = frequent_phrases(spark.createDataFrame(posts, "label int, tokens array<string>"), 5).collect()
+    assert [tuple(r) for r in found] == [(0, "a b", 5, 5 / 7)]
+    counted = next(plan for name, plan in plans if name == "phrases").split("== Physical Plan ==")[1]
+    assert counted.count("Exchange hashpartitioning") == 1
+
+
 def test_topic_phrases_equal_a_count_of_all(spark, odd, first_lines):
     topics = {r["account"]: r["label"] for r in Inputs(spark, odd).table("account_topics").collect()}
     texts = spark.createDataFrame([(topics[r["account"]], r["text"]) for r in first_lines if r["account"] in topics],
