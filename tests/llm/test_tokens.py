@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from topicvote.llm import bpe, packing, token_counts, token_files
+from topicvote.llm import bpe, fragments, packing, token_counts, token_files
 from topicvote.llm.fragments import FragmentEncoder
 
 ODD_TEXTS = [
@@ -45,12 +45,22 @@ def test_cuts_between_bytes_that_no_token_joins(name):
     # Made-up strings of characters that interact: spaces of several kinds, capitals, contractions, marks.
     rng = random.Random(3)
     texts = ["".join(rng.choices("abqxzZ é19!-~'s<|\n\t  \u00a0\x1c字ß.\u0301", k=rng.randint(0, 30))) for _ in range(5000)]
-    texts += [a + b for a, b in sorted(encoder._apart)[::7]]
+    texts += [a * n + b for a, b in sorted(encoder._apart)[::7] for n in (1, 50)]
+    # Accents that join small letters only, and special tokens in capitals.
+    texts += ["J\u030c H\u0331 T\u0308 W\u030a", "<|ENDOFTEXT|> A<|EndOfText|>B", "Words AND wOrds"]
     for text, ids in zip(texts, encoder.encode(texts)):
         want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == want, repr(text)
 
 
+def test_frequent_words_outlast_a_full_cache(monkeypatch, word_bpe):
+    monkeypatch.setattr(fragments, "CACHE_WORDS", 2)
+    encoder, learned = FragmentEncoder(word_bpe), []
+    first = encoder.encode(["often", "often rare", "other", "more", "words"])[0]
+    monkeypatch.setattr(encoder, "_part_ids", lambda part: learned.append(part) or b"")
+    assert encoder.encode(["Often"]) == [first] and not learned
+
+
 def test_token_files_round_trip(spark, docs, word_bpe, tmp_path):
     store = token_files.write(docs, F.concat(bpe.encode("text", word_bpe), F.unhex(F.lit("02000000"))), str(tmp_path))
     rows = sorted(store.documents().collect(), key=lambda r: r["start"])

@@ -23,12 +23,15 @@ import json
 import os
 import re
 from functools import lru_cache
-from itertools import product
+from itertools import islice, product
 
 #: Words, and parts of words, kept per worker process (about 200 bytes each).
-#: Emptying a full cache costs time and never changes a result.
+#: What a full cache drops costs time and never changes a result.
 CACHE_WORDS = 200_000
 
+#: Characters up to which looking for cuts inside a part costs more than it saves.
+SHORT_PART = 40
+
 #: Letters and symbols that normalisation treats one by one.  The apostrophe
 #: (contractions such as 's), < and | (special tokens) are left out.
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -58,7 +61,10 @@ class FragmentEncoder:
             spec["model"]["end_of_word_suffix"] = None
             self._word_inside = Tokenizer.from_str(json.dumps(spec)).model
         self._id_bytes = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
+        # Special tokens are found, and accents (U+0300 to U+033F) joined to letters, before letters are lowered.
+        self._keeps_case = [b"\xcc", *(t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values())]
         self._words: dict[bytes, bytes] = {}
+        self._older_words: dict[bytes, bytes] = {}
         self._parts: dict[str, bytes] = {}
         self._older_parts: dict[str, bytes] = {}
 
@@ -83,6 +89,8 @@ class FragmentEncoder:
         if any(together not in ("", members) for together, members in kinds.items()):
             return False
         runs = "|".join(f"[{re.escape(members)}]{'+' if together else ''}" for together, members in kinds.items())
+        #: Whether a word of letters is always one part.
+        self._letters_join = self._lowers and any(together and set(_LETTERS[:26]) <= set(together) for together in kinds)
         space = " ?" if self._keeps_space else ""
         self._part = re.compile(f"{space}(?:{runs})")
         self._plain = re.compile(f"{space}[{re.escape(plain + _CAPITALS)}]+")
@@ -108,7 +116,7 @@ class FragmentEncoder:
     def _part_ids(self, part: str) -> bytes:
         """Ids of a part that pre-tokenization keeps together, cut where no token joins two bytes."""
         apart, table, start, found = self._apart, self._as_bytes, 0, []
-        if not apart.isdisjoint(zip(part, part[1:])):
+        if len(part) > SHORT_PART and not apart.isdisjoint(zip(part, part[1:])):
             for end, pair in enumerate(zip(part, part[1:]), 1):
                 if pair in apart:
                     found += self._word_inside.tokenize(part[start:end].translate(table))
@@ -120,15 +128,23 @@ class FragmentEncoder:
         """Add the ids of unseen words to the cache."""
         if len(self._parts) > CACHE_WORDS // 2:
             self._older_parts, self._parts = self._parts, {}
-        words, parts, older = self._words, self._parts, self._older_parts
+        words, parts, older, older_words = self._words, self._parts, self._older_parts, self._older_words
         other = []
         for key in unseen:
+            known = older_words.get(key)
+            if known is not None:
+                words[key] = known
+                continue
             word = key.decode()
-            if not self._plain.fullmatch(word):
+            if self._letters_join and key.isalpha():          # A to Z only
+                in_word = (word.lower(),)
+            elif self._plain.fullmatch(word):
+                in_word = self._part.findall(word.lower() if self._lowers else word)
+            else:
                 other.append(key)
                 continue
             ids = []
-            for part in self._part.findall(word.lower() if self._lowers else word):
+            for part in in_word:
                 found = parts.get(part)
                 if found is None:
                     found = parts[part] = older.get(part) or self._part_ids(part)
@@ -137,25 +153,31 @@ class FragmentEncoder:
         if other:
             words.update(zip(other, self._whole([w.decode() for w in other])))
 
+    def _split(self, text: str) -> list[bytes]:
+        """The words of a text, with the same ids as the text."""
+        if self._keeps_space:
+            return [w.encode() for w in _WITH_SPACE.findall(text)]
+        data = text.encode()
+        if self._lowers:
+            lower = data.lower()                              # A to Z only
+            if not any(part in lower for part in self._keeps_case):
+                data = lower
+        return data.split()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a missing text counts as the empty one."""
         if not self.cuts_words:
             return self._whole([t or "" for t in texts])
         if len(self._words) > CACHE_WORDS:
-            self._words.clear()
+            # Frequent words are met, and so learned, before rare ones.
+            self._older_words, self._words = dict(islice(self._words.items(), CACHE_WORDS)), {}
         seen, out = self._words, []
         for text in texts:
-            if not text:
-                words = []
-            elif self._keeps_space:
-                words = [w.encode() for w in _WITH_SPACE.findall(text)]
-            else:
-                words = text.encode().split()
-            try:
-                out.append(b"".join([seen[w] for w in words]))
-            except KeyError:
-                self._learn({w for w in words if w not in seen})
-                out.append(b"".join([seen[w] for w in words]))
+            words = self._split(text) if text else []
+            unseen = set(words).difference(seen)
+            if unseen:
+                self._learn(unseen)
+            out.append(b"".join(map(seen.__getitem__, words)))
         return out
 
     def decode(self, ids: list[bytes]) -> list[str]:
