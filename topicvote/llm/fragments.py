@@ -116,7 +116,10 @@ class FragmentEncoder:
     def _part_ids(self, part: str) -> bytes:
         """Ids of a part that pre-tokenization keeps together, cut where no token joins two bytes."""
         apart, table, start, found = self._apart, self._as_bytes, 0, []
-        if len(part) > SHORT_PART and not apart.isdisjoint(zip(part, part[1:])):
+        if len(part) <= SHORT_PART:
+            as_bytes = part if part.isascii() and part[0] != " " else part.translate(table)
+            return b"".join([self._id_bytes[t.id] for t in self._word_end.tokenize(as_bytes)])
+        if not apart.isdisjoint(zip(part, part[1:])):
             for end, pair in enumerate(zip(part, part[1:]), 1):
                 if pair in apart:
                     found += self._word_inside.tokenize(part[start:end].translate(table))
@@ -137,14 +140,17 @@ class FragmentEncoder:
                 continue
             word = key.decode()
             if self._letters_join and key.isalpha():          # A to Z only
-                in_word = (word.lower(),)
-            elif self._plain.fullmatch(word):
-                in_word = self._part.findall(word.lower() if self._lowers else word)
-            else:
+                word = word.lower()
+                found = parts.get(word)
+                if found is None:
+                    found = parts[word] = older.get(word) or self._part_ids(word)
+                words[key] = found
+                continue
+            if not self._plain.fullmatch(word):
                 other.append(key)
                 continue
             ids = []
-            for part in in_word:
+            for part in self._part.findall(word.lower() if self._lowers else word):
                 found = parts.get(part)
                 if found is None:
                     found = parts[part] = older.get(part) or self._part_ids(part)
