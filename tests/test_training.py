@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from topicvote.operators.scoring import class_pairs
-from topicvote.operators.training import SGDSettings, train_arrays, train_pairwise
+from topicvote.operators.training import SGDSettings, by_label, gradient_sums, train_arrays, train_pairwise
 
 
 def test_one_pair_matches_published_defaults():
@@ -79,3 +79,16 @@ def test_an_iteration_on_a_large_batch_is_one_stage(spark):
         jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("large-batch")
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert steps > 2 and len(jobs) <= steps + 3
+
+
+def test_gradients_come_from_the_rows_of_active_pairs():
+    rng = np.random.default_rng(5)
+    pairs = class_pairs(4)
+    x, labels = by_label(rng.normal(size=(60, 3)), rng.integers(0, 6, 60))
+    w, active = rng.normal(size=(len(pairs), 3)), np.arange(len(pairs)) % 2 == 0
+    sums, n_rows = gradient_sums(x, labels, w, pairs, active)
+    for p, (a, b) in enumerate(pairs):
+        own = x[np.isin(labels, (a, b))] if active[p] else x[:0]
+        y = labels[np.isin(labels, (a, b))] == a if active[p] else labels[:0]
+        np.testing.assert_allclose(sums[p], (1 / (1 + np.exp(-own @ w[p])) - y) @ own, atol=1e-12)
+        assert n_rows[p] == len(own)

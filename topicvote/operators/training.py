@@ -63,25 +63,32 @@ class TrainResult:
     steps: np.ndarray     # iterations run per pair
 
 
-def _targets(labels: np.ndarray, pairs: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    a = np.array([p[0] for p in pairs])
-    b = np.array([p[1] for p in pairs])
-    lab = labels.reshape(-1, 1)
-    member = (lab == a) | (lab == b)
-    return member.astype(np.float64), (lab == a).astype(np.float64)
-
-
 def _sigmoid(m: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1.0 / (1.0 + np.exp(-m))
 
 
-def gradient_sums(x: np.ndarray, labels: np.ndarray, weights: np.ndarray,
-                  pairs: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Per pair: sum over its rows of (sigmoid(w.x) - y) x, and its row count."""
-    member, y = _targets(labels, pairs)
-    resid = (_sigmoid(x @ weights.T) - y) * member
-    return resid.T @ x, member.sum(axis=0)
+def by_label(x: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in ascending order of their labels, as ``gradient_sums`` takes them."""
+    order = np.argsort(labels, kind="stable")
+    return x[order], labels[order]
+
+
+def gradient_sums(x: np.ndarray, labels: np.ndarray, weights: np.ndarray, pairs: list[tuple[int, int]],
+                  active: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair: sum over its rows of (sigmoid(w.x) - y) x, and its row count; zeros for pairs not ``active``.
+
+    ``labels`` ascend, so the rows of a class lie together and meet only the pairs that it is in.
+    """
+    sums, n_rows = np.zeros((len(pairs), x.shape[1])), np.zeros(len(pairs))
+    for label in sorted({c for pair in pairs for c in pair}):
+        start, end = np.searchsorted(labels, [label, label + 1])
+        held = [p for p, pair in enumerate(pairs) if label in pair and (active is None or active[p])]
+        if end > start and held:
+            rows, y = x[start:end], np.array([pairs[p][0] == label for p in held], dtype=np.float64)
+            sums[held] += (_sigmoid(rows @ weights[held].T) - y).T @ rows
+            n_rows[held] += end - start
+    return sums, n_rows
 
 
 def descend(grad_fn, w0: np.ndarray, n_rows: np.ndarray, settings: SGDSettings) -> TrainResult:
@@ -108,11 +115,11 @@ def descend(grad_fn, w0: np.ndarray, n_rows: np.ndarray, settings: SGDSettings)
 def train_arrays(x: np.ndarray, labels: np.ndarray, w0: np.ndarray,
                  pairs: list[tuple[int, int]], settings: SGDSettings = SGDSettings()) -> TrainResult:
     """The update on in-memory arrays (the bounded-batch path; tests compare against it)."""
-    member, _ = _targets(labels, pairs)
-    n_rows = member.sum(axis=0)
+    n_rows = np.array([np.isin(labels, pair).sum() for pair in pairs])
+    x, labels = by_label(x, labels)
 
     def grad(w, active):
-        return gradient_sums(x, labels, w, pairs)[0]
+        return gradient_sums(x, labels, w, pairs, active)[0]
 
     return descend(grad, w0, n_rows, settings)
 
@@ -161,8 +168,8 @@ def _train_in_one_task(rows: DataFrame, w0: np.ndarray, pairs, settings: SGDSett
 
 
 def _packed(batches, dim: int, label_col: str, features_col: str):
-    """Each Arrow batch as one row: its labels and features as bytes."""
-    for x, y in _arrays(batches, dim, label_col, features_col):
+    """Each Arrow batch as one row: its labels, ascending, and features as bytes."""
+    for x, y in (by_label(*part) for part in _arrays(batches, dim, label_col, features_col)):
         yield pa.RecordBatch.from_pydict({"y": pa.array([y.tobytes()], pa.binary()), "x": pa.array([x.tobytes()], pa.binary())})
 
 
@@ -174,12 +181,12 @@ def _train_distributed(rows: DataFrame, w0: np.ndarray, pairs, settings: SGDSett
               .mapInArrow(lambda batches: _packed(batches, dim, label_col, features_col), "y binary, x binary")
               .rdd.map(lambda r: (bytes(r["y"]), bytes(r["x"]))).persist(StorageLevel.MEMORY_AND_DISK))
 
-    def sums(w):
+    def sums(w, active=None):
         """Gradient sums and rows of every pair: one small array per partition, added up in tasks, then here."""
         def partial(part):
             total = np.zeros((width, dim + 1))
             for y, x in part:
-                g, n = gradient_sums(np.frombuffer(x).reshape(-1, dim), np.frombuffer(y, "i8"), w, pairs)
+                g, n = gradient_sums(np.frombuffer(x).reshape(-1, dim), np.frombuffer(y, "i8"), w, pairs, active)
                 total += np.column_stack([g, n])
             yield total
 
@@ -190,7 +197,7 @@ def _train_distributed(rows: DataFrame, w0: np.ndarray, pairs, settings: SGDSett
 
     try:
         n_rows = sums(np.array(w0, dtype=np.float64))[:, dim]
-        return descend(lambda w, active: sums(w.copy())[:, :dim], w0, n_rows, settings)
+        return descend(lambda w, active: sums(w.copy(), active.copy())[:, :dim], w0, n_rows, settings)
     finally:
         blocks.unpersist()
 
