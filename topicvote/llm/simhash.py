@@ -65,7 +65,8 @@ def fingerprints(text: Column | str, shingle: int) -> Column:
         found = [fingerprint(t, shingle) for t in texts.to_pylist()]
         return pa.array(np.array(found, "u8").view("i8"), pa.int64())
 
-    return hashed(text)
+    # Marked nondeterministic so that a filter on the result cannot move below it and run it twice.
+    return hashed.asNondeterministic()(text)
 
 
 class BitPlanes:
