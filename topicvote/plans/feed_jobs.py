collect_latest_posts: find the newest posts by id before moving texts

Symptom: collect_latest_posts shuffled 586 MB for 0.07 GB of input, eight times what it reads.
Evidence: Texts and payloads of all posts went through three shuffles to be ranked, and all of it ran twice, once for the store and once for the result.
Fix: Only ids, accounts and fetch times are ranked at first; whole posts are then read for the newest ids alone, and the kept posts are written once and used for both store and result. The ids are broadcast up to 200,000 and joined by a shuffle beyond that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 340 -> 202 s, shuffle 4.97 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.85 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 369 -> 151 MB; at 6 GB of input CPU 1314 -> 446 s, shuffle 29.46 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 5.07 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 356 -> 215 s, shuffle 5.01 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.85 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 369 -> 151 MB.

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from topicvote.functions import text as tx
 from topicvote.functions import time as tm
 from topicvote.operators import prepare as pp
+from topicvote.operators.joins import join_dimension
 from topicvote.plans.inputs import Inputs
-from topicvote.session import work_dir
+from topicvote.session import keep, work_dir
 from topicvote.sources import delimited, jsonlines
 from topicvote.sources import tables as tb
 
@@ -30,6 +31,8 @@ POLL_NOW = "2025-03-15 12:00:00"
 POLL_DELTA = dt.timedelta(minutes=15)
 #: Posts before this instant may seed the starting history set.
 HISTORY_BEFORE = "2025-03-02 00:00:00"
+#: Most post ids that a join broadcasts (some 10 MB); more are shuffled.
+MAX_BROADCAST_IDS = 200_000
 
 FEED_COLUMNS = ["status_id", "account", "created_at", "text", "in_reply_to_status_id",
                 "payload", "fetched_at"]
@@ -130,10 +133,18 @@ def filter_week_posts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def collect_latest_posts(spark: SparkSession, data_dir: str, n: int = 1000,
                          out_dir: str | None = None) -> DataFrame:
-    """One collection round: each account's newest ``n`` posts, appended as JSON lines."""
+    """One collection round: each account's newest ``n`` posts, appended as JSON lines.
+
+    The newest posts are found by their ids alone, so the texts and payloads of
+    older ones are never shuffled.
+    """
     _, feed, _ = _inputs(spark, data_dir)
-    posts = pp.newest_per_account(pp.distinct_posts(feed.select(*FEED_COLUMNS)), n, "rank")
+    ids = pp.newest_per_account(pp.distinct_posts(feed.select("status_id", "account", "fetched_at")), n)
+    newest = keep(ids.select("status_id"), "latest_ids")
+    lines = join_dimension(feed.select(*FEED_COLUMNS), newest, feed["status_id"].eqNullSafe(newest["status_id"]),
+                           "left_semi", max_rows=MAX_BROADCAST_IDS)
     # All columns are kept: the store receives whole posts.
+    posts = keep(pp.newest_per_account(pp.distinct_posts(lines), n, "rank"), "latest_posts")
     target = out_dir or work_dir(spark, "collect_latest_posts")
     jsonlines.write_posts_json(posts, target, mode="append")
     return posts.select("account", "status_id", "rank", "created_at", "text", "in_reply_to_status_id")
