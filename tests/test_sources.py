@@ -87,6 +87,21 @@ def test_json_store_keeps_names_and_counts_bad_lines(spark, tmp_path):
     assert report.get["n_unparsed"] == 3
 
 
+def test_json_lines_of_other_types_or_with_faults(spark, tmp_path):
+    # Made-up lines: values of other types leave an object whole, a fault in the line does not.
+    want = {'{"id":"x","text":"a"}': (True, None, "a"), '{"id":1,"text":1.5}': (True, 1, "1.5"),
+            '{"id":2,"text":{"k":[1]}}': (True, 2, '{"k":[1]}'), "{'id':3}": (True, 3, None), "{}": (True, None, None),
+            '{"_faulty":"x","id":4}': (True, 4, None), '{"id":5} left over': (True, 5, None),
+            '{"id":6,"more":[1,}': (False, None, None), '{"id":7,"text":"a}': (False, None, None)}
+    (tmp_path / "account=a").mkdir()
+    (tmp_path / "account=a" / "part-0.txt").write_text("\n".join(want) + "\n")
+    rows = jsonlines.read_posts_json(spark, str(tmp_path))
+    assert {r["raw"]: (r["ok"], r["status_id"], r["text"]) for r in rows.collect()} == want
+    # The parser of fields has already told which lines are faultless: the strict one only sees the rest.
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.find("isnull(p#") < plan.find("parseJson")
+
+
 def test_json_lines_round_trip_and_broken_lines(spark):
     rows = [(1, "a", "Sun Mar 02 11:59:59 +0000 2025", "quote \" and \n newline", None, '{"lang":"en"}'),
             (2, "a", None, None, 7, "not an object"),

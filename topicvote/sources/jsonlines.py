@@ -20,6 +20,9 @@ POST_SCHEMA = T.StructType([
     T.StructField("in_reply_to_status_id", T.LongType()),
 ])
 
+#: Holds the line if it could not be read in full as ``POST_SCHEMA``.
+_FAULTY = "_faulty"
+
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -59,12 +62,17 @@ def read_posts_json(spark: SparkSession, path: str) -> DataFrame:
     Other keys are ignored.  A number where text is expected reads as its text.
     """
     raw = spark.read.schema("value string, account string").text(path)   # a name such as 007 stays text
+    schema = T.StructType([*POST_SCHEMA.fields, T.StructField(_FAULTY, T.StringType())])
+    parsed = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _FAULTY})
+    rows = raw.select("account", F.col("value").alias("raw"), parsed.alias("p"))
+    # Most lines are read without a fault and so are whole objects.  Only the others are parsed again:
+    # the fault may be a value of another type.
+    faultless = F.col("p").isNotNull() & F.col(f"p.{_FAULTY}").isNull() & F.col("raw").endswith("}")
     # The strict parser refuses objects that repeat a key; reading the keys does not.
-    whole = F.try_parse_json("value").isNotNull() | (
-        F.from_json("value", "map<string,string>").isNotNull() & F.col("value").rlike(r"\}\s*$"))
-    ok = F.coalesce(F.col("value").rlike(r"^\s*\{") & whole, F.lit(False))
-    parsed = F.from_json("value", POST_SCHEMA, {"mode": "PERMISSIVE"})
-    out = raw.select("account", F.col("value").alias("raw"), ok.alias("ok"), parsed.alias("p"))
+    whole = faultless | F.try_parse_json("raw").isNotNull() | (
+        F.from_json("raw", "map<string,string>").isNotNull() & F.col("raw").rlike(r"\}\s*$"))
+    ok = F.coalesce(F.col("raw").rlike(r"^\s*\{") & whole, F.lit(False))
+    out = rows.select("account", "raw", ok.alias("ok"), "p")
 
     def field(name: str) -> Column:
         return F.when(F.col("ok"), F.col(f"p.{name}"))
