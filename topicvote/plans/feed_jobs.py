@@ -31,7 +31,7 @@ POLL_NOW = "2025-03-15 12:00:00"
 POLL_DELTA = dt.timedelta(minutes=15)
 #: Posts before this instant may seed the starting history set.
 HISTORY_BEFORE = "2025-03-02 00:00:00"
-#: Most post ids that a join broadcasts (some 10 MB); more are shuffled.
+#: Most post ids that a join broadcasts (25 MB); more are shuffled.
 MAX_BROADCAST_IDS = 200_000
 
 FEED_COLUMNS = ["status_id", "account", "created_at", "text", "in_reply_to_status_id",
